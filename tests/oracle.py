@@ -35,7 +35,7 @@ def _norm_value(v, digits: int):
             return "NaN"
         return round(v, digits)
     if isinstance(v, dict):
-        return tuple(sorted((_norm_value(k, digits), _norm_value(x, digits)) for k, x in v.items()))
+        return tuple(_norm_value(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
