@@ -21,6 +21,16 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def top_k_global(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order`` ranked 1..k (include a unique tie-break).
+
+    ``orderBy().limit()`` plans as a per-partition top-k merged on one task,
+    so only ``k`` rows per partition move; the final numbering sees ``k`` rows.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top_k_per_group(top.withColumn("_g", F.lit(0)), ["_g"], order, k, rank_col).drop("_g")
+
+
 def gap_free_index(df: DataFrame, order: list[Column], index_col: str = "idx",
                    n_ranges: int | None = None) -> DataFrame:
     """Number rows 0..N-1 in ``order`` without gaps and without a single-task window.
@@ -48,6 +58,29 @@ def gap_free_index(df: DataFrame, order: list[Column], index_col: str = "idx",
             .drop("_range", "_pos", "_offset"))
 
 
+def scan_positions(df: DataFrame, index_col: str = "pos") -> DataFrame:
+    """Number rows 0..N-1 in the order a deterministic scan yields them, with no shuffle.
+
+    One counting pass sends one count per input partition to the driver; the
+    numbering pass adds each partition's offset (a broadcast of one row per
+    partition) to the row's place within its partition. ``df`` must read the
+    same rows into the same partitions on every evaluation, as a file scan does.
+    """
+    spark = df.sparkSession
+    tagged = (df.withColumn("_part", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(POSITION_BITS))))
+    counts = sorted((r["_part"], r["n"]) for r in
+                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, cnt in counts:
+        offsets.append((part, total))
+        total += cnt
+    offset_df = spark.createDataFrame(offsets, "_part int, _offset bigint")
+    return (tagged.join(F.broadcast(offset_df), "_part")
+            .withColumn(index_col, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
 def unique_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     """A unique non-negative 64-bit id per row (partition number in the high bits); gaps allowed."""
     return df.withColumn(id_col, F.monotonically_increasing_id())

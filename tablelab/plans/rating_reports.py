@@ -252,9 +252,7 @@ SELECT row_number() OVER (ORDER BY round(mean, 12) DESC, n DESC, movie_id) AS po
 def top_movies_by_count(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k movies with the most non-null ratings, ties by smaller id."""
     per_movie = rated(_ratings(spark, base_dir)).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    top = per_movie.orderBy(F.col("n").desc(), F.col("movie_id").asc()).limit(k)
-    return windows.top_k_per_group(top.withColumn("_g", F.lit(0)), ["_g"],
-                                   [F.col("n").desc(), F.col("movie_id").asc()], k) \
+    return windows.top_k_global(per_movie, [F.col("n").desc(), F.col("movie_id").asc()], k) \
         .select(F.col("rank").cast("int").alias("rank"), "movie_id", "n")
 
 
@@ -267,8 +265,7 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, movie_id) AS INTEGER) AS rank, m
 def earliest_ratings(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k oldest rows (ties: user, movie, rating with nulls first), ranked 1..k."""
     order = [F.col("ts").asc(), F.col("user_id").asc(), F.col("movie_id").asc(), F.col("rating").asc_nulls_first()]
-    top = _ratings(spark, base_dir).orderBy(*order).limit(k)
-    return windows.top_k_per_group(top.withColumn("_g", F.lit(0)), ["_g"], order, k) \
+    return windows.top_k_global(_ratings(spark, base_dir), order, k) \
         .select(F.col("rank").cast("int").alias("rank"), *RATING_COLUMNS)
 
 
