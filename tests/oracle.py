@@ -33,7 +33,9 @@ def _norm_value(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else v
     if isinstance(v, dict):
-        return tuple(_norm_value(x) for x in v.values())
+        if all(isinstance(k, str) for k in v):
+            return tuple(_norm_value(x) for x in v.values())
+        return tuple(sorted((_norm_value(k), _norm_value(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (list, tuple)):
