@@ -27,6 +27,17 @@ def profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_ratings(tables.ratings(spark, base_dir))
 
 
+def stored_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current profile written once to the shared folder and read back.
+
+    The neighbourhood jobs read the profile several times (hot-key counts,
+    both sides of the pair join, the seen-movie filter); reading a written
+    table replaces re-aggregating the whole history each time and cuts the
+    lineage for executor loss.
+    """
+    return write_and_reload(spark, profile(spark, base_dir).select("user_id", "movie_id", "rating"), "profile")
+
+
 def dedupe_ratings_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current rating per user and movie."""
     return profile(spark, base_dir).select("user_id", "movie_id", "rating", "ts")
@@ -37,7 +48,7 @@ DEDUPE_RATINGS_LATEST_SQL = f"WITH {CLEAN_RATINGS_CTE} SELECT user_id, movie_id,
 
 def user_corating_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both ratings of every movie rated by both users of a pair (user_a < user_b)."""
-    pairs = nb.corating_pairs(profile(spark, base_dir), "user_id", "movie_id")
+    pairs = nb.corating_pairs(stored_profile(spark, base_dir), "user_id", "movie_id")
     return pairs.select(F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b"),
                         "movie_id", "rating_a", "rating_b")
 
@@ -49,7 +60,7 @@ FROM clean a JOIN clean b ON a.movie_id = b.movie_id AND a.user_id < b.user_id""
 
 def item_corating_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both ratings from every user who rated both movies of a pair (movie_a < movie_b)."""
-    pairs = nb.corating_pairs(profile(spark, base_dir), "movie_id", "user_id")
+    pairs = nb.corating_pairs(stored_profile(spark, base_dir), "movie_id", "user_id")
     return pairs.select(F.col("movie_id_a").alias("movie_a"), F.col("movie_id_b").alias("movie_b"),
                         "user_id", "rating_a", "rating_b")
 
@@ -61,7 +72,7 @@ FROM clean a JOIN clean b ON a.user_id = b.user_id AND a.movie_id < b.movie_id""
 
 def user_cosine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cosine similarity of every user pair over the movies both rated."""
-    sims = nb.cosine_similarity(profile(spark, base_dir), "user_id", "movie_id")
+    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "user_id", "movie_id")
     return sims.select(F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b"),
                        "n_common", "sim")
 
@@ -80,7 +91,7 @@ USER_COSINE_SQL = _cosine_sql("user_id", "movie_id", "user_a", "user_b")
 
 def item_cosine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cosine similarity of every movie pair over the users who rated both."""
-    sims = nb.cosine_similarity(profile(spark, base_dir), "movie_id", "user_id")
+    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "movie_id", "user_id")
     return sims.select(F.col("movie_id_a").alias("movie_a"), F.col("movie_id_b").alias("movie_b"),
                        "n_common", "sim")
 
@@ -90,7 +101,7 @@ ITEM_COSINE_SQL = _cosine_sql("movie_id", "user_id", "movie_a", "movie_b")
 
 def item_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every movie pair over the users who rated both."""
-    sims = nb.pearson_similarity(profile(spark, base_dir), "movie_id", "user_id")
+    sims = nb.pearson_similarity(stored_profile(spark, base_dir), "movie_id", "user_id")
     return sims.select(F.col("movie_id_a").alias("movie_a"), F.col("movie_id_b").alias("movie_b"),
                        "n_common", "corr")
 
@@ -111,7 +122,7 @@ FROM s"""
 
 def user_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each user, every user sharing a movie, ranked from most to least similar."""
-    sims = nb.cosine_similarity(profile(spark, base_dir), "user_id", "movie_id")
+    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "user_id", "movie_id")
     directed = nb.both_directions(sims, "user_id_a", "user_id_b", "user_id")
     return nb.rank_neighbors(directed, "user_id").select("user_id", "neighbor_id", "sim", "rank")
 
@@ -134,7 +145,7 @@ USER_NEIGHBORS_SQL = _neighbors_sql("user_id", "movie_id")
 
 def item_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each movie, every movie sharing a rater, ranked from most to least similar."""
-    sims = nb.cosine_similarity(profile(spark, base_dir), "movie_id", "user_id")
+    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "movie_id", "user_id")
     directed = nb.both_directions(sims, "movie_id_a", "movie_id_b", "movie_id")
     return nb.rank_neighbors(directed, "movie_id").select("movie_id", "neighbor_id", "sim", "rank")
 
@@ -144,7 +155,7 @@ ITEM_NEIGHBORS_SQL = _neighbors_sql("movie_id", "user_id")
 
 def user_cf_recommend(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Unseen movies for each requesting user from its k most similar users; writes the table."""
-    recs = nb.user_cf_recommend(profile(spark, base_dir), tables.target_users(spark, base_dir), k=k)
+    recs = nb.user_cf_recommend(stored_profile(spark, base_dir), tables.target_users(spark, base_dir), k=k)
     return write_and_reload(spark, recs, "user_cf_recommend")
 
 
@@ -173,7 +184,7 @@ FROM sc"""
 
 def item_cf_recommend(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Every unseen candidate movie scored for each requesting user by its k nearest movies; writes the table."""
-    recs = nb.item_cf_recommend(profile(spark, base_dir), tables.target_users(spark, base_dir), k=k)
+    recs = nb.item_cf_recommend(stored_profile(spark, base_dir), tables.target_users(spark, base_dir), k=k)
     return write_and_reload(spark, recs, "item_cf_recommend")
 
 
