@@ -215,3 +215,38 @@ sc AS (
 SELECT user_id, movie_id, score,
        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS INTEGER) AS rank
 FROM sc"""
+
+
+def requester_similarities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cosine similarity of each requesting user to every other user sharing a movie.
+
+    The bounded part of user-based recommendation: only pairs that touch a
+    requester are formed, so the size grows with the requesters' ratings
+    rather than with the square of a hot movie's raters.
+    """
+    sims = nb.user_similarities_for(stored_profile(spark, base_dir), tables.target_users(spark, base_dir))
+    return sims.select("user_id", "neighbor_id", "sim")
+
+
+REQUESTER_SIMILARITIES_SQL = f"""WITH {CLEAN_RATINGS_CTE}
+SELECT x.user_id, y.user_id AS neighbor_id,
+       coalesce(sum(x.rating * y.rating)
+                / nullif(sqrt(sum(x.rating * x.rating)) * sqrt(sum(y.rating * y.rating)), 0), 0) AS sim
+FROM clean x JOIN clean y ON x.movie_id = y.movie_id AND x.user_id <> y.user_id
+WHERE x.user_id IN (SELECT user_id FROM target_users)
+GROUP BY 1, 2"""
+
+
+def item_top_neighbors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most similar movies of each movie by cosine, ranked; the input of item-based scores.
+
+    The ranking keeps a partial top-k per task before the shuffle, so a
+    movie's long neighbour list never travels whole.
+    """
+    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "movie_id", "user_id")
+    directed = nb.both_directions(sims, "movie_id_a", "movie_id_b", "movie_id")
+    return nb.rank_neighbors(directed, "movie_id", k=k).select(
+        "movie_id", "neighbor_id", "sim", F.col("rank").cast("int").alias("rank"))
+
+
+ITEM_TOP_NEIGHBORS_SQL = f"SELECT * FROM ({_neighbors_sql('movie_id', 'user_id')}) WHERE rank <= 10"
