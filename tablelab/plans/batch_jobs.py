@@ -109,11 +109,17 @@ FROM ids LEFT JOIN h USING (user_id) LEFT JOIN b USING (user_id) LEFT JOIN q USI
 
 
 def requests_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every request with the user's number of rating rows and latest rating time (null if unknown)."""
-    per_user = _history(spark, base_dir).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.max("ts").alias("last_ts"))
-    return tables.target_users(spark, base_dir).join(per_user, "user_id", "left") \
-        .select("user_id", "requested_at", "n_ratings", "last_ts")
+    """Every request with the user's number of rating rows and latest rating time (null if unknown).
+
+    Only the requesting users' history rows are aggregated: the history is
+    semi-joined to the distinct requesters first, so the work follows the
+    requests rather than the whole history.
+    """
+    requests = tables.target_users(spark, base_dir)
+    askers = requests.select("user_id").distinct()
+    per_user = (_history(spark, base_dir).join(askers, "user_id", "left_semi").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n_ratings"), F.max("ts").alias("last_ts")))
+    return requests.join(per_user, "user_id", "left").select("user_id", "requested_at", "n_ratings", "last_ts")
 
 
 REQUESTS_WITH_HISTORY_SQL = """
