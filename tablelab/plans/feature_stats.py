@@ -127,7 +127,7 @@ res AS (
 
 
 RATING_YEAR_INDEPENDENCE_SQL = (
-    "WITH cells AS (SELECT rating AS r, year(to_timestamp(ts)) AS c, count(*) AS n "
+    "WITH cells AS (SELECT rating AS r, year(make_timestamp(ts * 1000000)) AS c, count(*) AS n "
     "FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2),"
     + _INDEPENDENCE_SQL.format(g="", gsel="", gsel2="ALL", gsel3="", tsel="", rjoin="cells.r = rt.r",
                                cjoin="cells.c = ct.c", rsub="true", csub="true", sjoin="true")
