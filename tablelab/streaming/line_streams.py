@@ -16,6 +16,7 @@ import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,7 +67,7 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch folders under ``root`` (empty when none was written yet)."""
     try:
         return spark.read.parquet(root)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 

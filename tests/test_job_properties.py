@@ -7,6 +7,7 @@ error, on the small tables.
 import math
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 import oracle
@@ -210,3 +211,15 @@ def test_als_recommendations_exclude_seen_movies(spark, als_dir):
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"))
     assert per_user.where(F.col("n") != F.col("m")).count() == 0
     assert per_user.where(F.col("n") > 50).count() == 0
+
+
+def test_als_pipeline_reuses_a_saved_model(spark, tmp_path):
+    small = oracle.data_dir(SF)
+    model_dir = str(tmp_path / "model")
+    first = als_jobs.recommend_for_requests(spark, small, model_dir, str(tmp_path / "out1"))
+    saved = ALSModel.load(model_dir)
+    second = als_jobs.recommend_for_requests(spark, small, model_dir, str(tmp_path / "out2"))
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert saved.rank in (8, 12)
+    titles = second.where(F.col("title").isNull()).count()
+    assert titles == 0 and second.where(F.col("rank") > 50).count() == 0
