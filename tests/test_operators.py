@@ -119,3 +119,32 @@ def test_exact_key_sample_size(spark):
     assert len(keys) == len(set(keys)) == 10
     assert sorted(keys) == sorted(r["k"] for r in sampling.sample_exact_keys(df, "k", 10, seed=3).collect())
     assert sampling.sample_exact_keys(df, "k", 100, seed=3).count() == 37
+
+
+def test_a_key_with_a_third_of_the_rows_is_paired_by_several_tasks(spark):
+    # Made-up ratings: movie 0 holds a third of all rows.
+    rows = [(u, 0, 1.0 + (u % 9) / 2) for u in range(300)]
+    rows += [(u, 1 + u % 97, 3.0) for u in range(600)]
+    profile = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    # At scale the pair join shuffles; on these few rows Spark would broadcast or
+    # coalesce everything into one task, so both are switched off here.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = corating_pairs(profile, "user_id", "movie_id", hot_rows=50)
+        hot = pairs.where(F.col("movie_id") == 0).withColumn("task", F.spark_partition_id())
+        per_task = [r["n"] for r in hot.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 300 * 299 // 2
+    assert len(per_task) > 1 and max(per_task) < 0.5 * sum(per_task)
+
+
+def test_hot_key_broadcast_is_bounded(spark):
+    df = spark.createDataFrame([(k,) for k in range(20) for _ in range(5)], "k int")
+    with pytest.raises(ValueError):
+        skew.hot_keys(df, ["k"], 5, max_keys=10)
