@@ -222,3 +222,37 @@ def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     changes = _read_batches(spark, out_root, "user_id bigint, movie_id bigint, rating double, ts bigint, batch int")
     best = changes.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("b"))
     return best.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+
+
+# ------------------------------------------------------ per-file delivery report
+
+def file_report_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
+                       files_per_batch: int = 1, late_after_s: int = LATE_AFTER_SECONDS) -> StreamingQuery:
+    """Per landed file: lines, valid and invalid lines, valid event-time range and late lines.
+
+    A file arrives whole in one micro-batch, so its report is a plain
+    aggregate of that batch; each batch appends the reports of its files.
+    """
+    parsed = rf.parse_rating_lines(line_file_stream(spark, landing, RATING_LINES_SCHEMA, files_per_batch))
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        valid = F.col("reason").isNull()
+        report = df.groupBy("path").agg(
+            F.max("arrived_at").alias("arrived_at"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(valid).alias("n_valid"),
+            F.count_if(~valid).alias("n_invalid"),
+            F.min(F.when(valid, F.col("ts"))).alias("min_ts"),
+            F.max(F.when(valid, F.col("ts"))).alias("max_ts"),
+            F.count_if(valid & (F.col("ts") < F.unix_seconds("arrived_at") - F.lit(late_after_s))).alias("n_late"))
+        report.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+
+    return run_available(parsed.writeStream.foreachBatch(write), checkpoint)
+
+
+def file_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """The reports of all files landed so far, one row per path."""
+    reports = _read_batches(spark, out_root, "path string, arrived_at timestamp, n_lines bigint, n_valid bigint, "
+                                             "n_invalid bigint, min_ts bigint, max_ts bigint, n_late bigint, "
+                                             "batch int")
+    return reports.select("path", "arrived_at", "n_lines", "n_valid", "n_invalid", "min_ts", "max_ts", "n_late")
