@@ -24,6 +24,7 @@ from tablelab.llm.scan import slices
 
 GROUP_ROWS = 16_384
 KNOWN_WORDS = 500_000
+SLICE_BYTES = 4 << 20
 END_ID = np.uint32(0).tobytes()
 
 
@@ -65,14 +66,12 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         split = [text.split(" ") for text in texts]
-        self.learn(set().union(*(words[1:] for words in split)))
+        self.learn(set().union(*split))
         out = []
         for text, words in zip(texts, split, strict=True):
-            rest = list(map(self.known.__getitem__, words[1:]))
-            if None in rest or words[0][-1:].isspace():
-                out.append(self.plain(text).tobytes())
-            else:
-                out.append(b"".join([self.plain(words[0]).tobytes(), *rest]))
+            ids = list(map(self.known.__getitem__, words))
+            ids[0] = None if words[0][-1:].isspace() else self.plain(words[0]).tobytes()
+            out.append(self.plain(text).tobytes() if None in ids else b"".join(ids))
         return out
 
 
@@ -82,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             rows = []
             encoded = encoder.encode(batch.column(1).fill_null("").to_pylist())
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
