@@ -93,26 +93,31 @@ def line_profiles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def line_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sorted distinct shingles of the given lines (line, h1, doc_id), fetched from a document that has them."""
+def line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text, as bytes, of the given lines (line, h1, doc_id), fetched from a document that has them."""
     wanted = stored(lines.groupBy("doc_id").agg(F.collect_list("h1").alias("hashes"),
                                                 F.collect_list("line").alias("lines")), "line-places")
     maybe, _ = IdFilter(wanted.select("doc_id")).split(docs, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            numbers, sets = [], []
+            numbers, found = [], []
             for text, hashes, own in zip(*(batch.column(k).to_pylist() for k in range(1, 4)), strict=True):
                 texts = [x for x in dict.fromkeys(text.split("\n")) if len(x) >= SHINGLE]
                 line_of = dict(zip(hashes, own, strict=True))
                 for line, h1 in zip(texts, line_hashes(texts)[:, 0].tolist(), strict=True):
                     if h1 in line_of:
                         numbers.append(line_of[h1])
-                        sets.append(np.unique(shingles(line)).tobytes())
-            yield pa.record_batch([pa.array(numbers, pa.int64()), pa.array(sets, pa.binary())], names=["doc_id", "items"])
+                        found.append(line.encode())
+            yield pa.record_batch([pa.array(numbers, pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "items"])
 
-    found = maybe.join(wanted, "doc_id").select("doc_id", "text", "hashes", "lines")
-    return stored(found.mapInArrow(run, "doc_id long, items binary").dropDuplicates(["doc_id"]), "line-sets")
+    holders = maybe.join(wanted, "doc_id").select("doc_id", "text", "hashes", "lines").dropDuplicates(["doc_id"])
+    return stored(holders.mapInArrow(run, "doc_id long, items binary"), "line-texts")
+
+
+def line_shingles(line: bytes) -> np.ndarray:
+    """The sorted distinct shingles of a line."""
+    return np.unique(shingles(str(line, "utf-8")))
 
 
 def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
@@ -126,8 +131,8 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     pivots = keyed.groupBy("key").agg(F.min("line").alias("a"), F.count("*").alias("rows")).where("rows > 1")
     pairs = stored(pivots.join(keyed, "key").where("a < line").select("a", F.col("line").alias("b")).distinct(), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = line_sets(docs, unique.select("line", "h1", "doc_id").join(ends, "line"))
-    roots = connected_components(exact_links(pairs, sets, percent)).toDF("line", "root")
+    texts = line_texts(docs, unique.select("line", "h1", "doc_id").join(ends, "line"))
+    roots = connected_components(exact_links(pairs, texts, percent, line_shingles)).toDF("line", "root")
     grouped = (unique.select("h1", "h2", "line", "doc_id", "rows").join(roots, "line", "left")
                .where("rows > 1 or root is not null").withColumn("group", F.coalesce("root", "line")))
     grouped = stored(grouped, "line-groups")

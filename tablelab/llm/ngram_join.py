@@ -105,20 +105,28 @@ def stored_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return stored(wanted.mapInArrow(run, "doc_id long, items binary, bits binary"), "gram-sets")
 
 
-def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets' Jaccard similarity is at least ``percent`` hundredths."""
+def sorted_items(stored_set: bytes) -> np.ndarray:
+    """A sorted set as it was stored."""
+    return np.frombuffer(stored_set, dtype=np.uint64)
+
+
+def exact_links(pairs: DataFrame, sets: DataFrame, percent: int, read=sorted_items) -> DataFrame:
+    """The pairs (a, b) whose sets' Jaccard similarity is at least ``percent`` hundredths.
+
+    ``read`` gives the sorted set of what ``sets`` holds in its column items.
+    """
     items = sets.select("doc_id", "items")
-    both = (pairs.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b")
-            .where(F.least(F.length("left"), F.length("right")) * 100
-                   >= F.greatest(F.length("left"), F.length("right")) * percent))
+    both = pairs.join(items.toDF("a", "left"), "a").join(items.toDF("b", "right"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
-                at = np.searchsorted(x, y)
-                common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
+                x, y = read(left.as_buffer()), read(right.as_buffer())
+                common = 0
+                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
+                    at = np.searchsorted(x, y)
+                    common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
