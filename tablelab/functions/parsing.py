@@ -22,7 +22,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def strip_ascii(col: Column) -> Column:
     """Remove leading and trailing ASCII white space (unlike ``trim``, which only removes spaces)."""
-    return F.regexp_replace(col, rf"^{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+$", "")
+    return F.regexp_replace(col, rf"^{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+\z", "")
 
 
 def is_integer(col: Column) -> Column:

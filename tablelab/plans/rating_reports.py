@@ -179,7 +179,7 @@ def hot_movie_report(spark: SparkSession, base_dir: str, min_share: float = 0.01
     hot = per_movie.where(F.col("n_rows") >= F.lit(min_share * total))
     return hot.select("movie_id", "n_rows", "n_users",
                       (F.col("n_rows") / F.lit(float(total))).alias("share"),
-                      (F.col("n_users") * (F.col("n_users") - 1) / 2).cast("bigint").alias("pairs"))
+                      F.expr("n_users * (n_users - 1) div 2").alias("pairs"))
 
 
 HOT_MOVIE_REPORT_SQL = """

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelab.functions.distributions import chi2_sf
+from tablelab.functions.parsing import strip_ascii
 from tablelab.operators import aggregates as agg
 from tablelab.operators import relational, sampling, skew, windows
 from tablelab.operators.neighborhood import corating_pairs
@@ -144,7 +145,12 @@ def test_a_key_with_a_third_of_the_rows_is_paired_by_several_tasks(spark):
     assert len(per_task) > 1 and max(per_task) < 0.5 * sum(per_task)
 
 
-def test_hot_key_broadcast_is_bounded(spark):
-    df = spark.createDataFrame([(k,) for k in range(20) for _ in range(5)], "k int")
-    with pytest.raises(ValueError):
-        skew.hot_keys(df, ["k"], 5, max_keys=10)
+def test_hot_keys_are_few_however_many_keys_are_busy(spark):
+    df = spark.range(2000).selectExpr("id % 100 as k").union(spark.range(500).selectExpr("7L as k"))
+    hot = skew.hot_keys(df, ["k"], 5, max_keys=10)
+    assert [(r["k"], r["n_rows"], r["n_salts"]) for r in hot.collect()] == [(7, 520, 3)]
+
+
+def test_strip_ascii_keeps_a_space_before_a_final_unicode_line_break(spark):
+    row = spark.createDataFrame([("\t a \u0085",)], "v string").select(strip_ascii(F.col("v")).alias("v")).first()
+    assert row["v"] == "a \u0085"
