@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelab.llm.graph import IdFilter, connected_components, read_table, stored
-from tablelab.llm.ngram_join import exact_links
+from tablelab.llm.ngram_join import bitmap, exact_links, tiled_candidates, unfinished_tiles
 from tablelab.llm.scan import mix, signed, slices
 
 SHINGLE = 8
@@ -120,6 +120,34 @@ def line_shingles(line: bytes) -> np.ndarray:
     return np.unique(shingles(str(line, "utf-8")))
 
 
+def line_bitmaps(texts: DataFrame) -> DataFrame:
+    """The number of shingles of each line and their bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [line_shingles(x.as_buffer()) for x in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                                   pa.array([bitmap(x) for x in sets], pa.binary())], names=["doc_id", "n", "bits"])
+
+    return texts.select("doc_id", "items").mapInArrow(run, "doc_id long, n long, bits binary")
+
+
+def similar_lines(tiles: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Each line (doc_id) that is similar to another one of its tiles, with the root of its component.
+
+    All lines of a tile are compared with its pivot first. Where that leaves some apart,
+    those not yet connected are compared with each other.
+    """
+    stars = tiles.where("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = stored(exact_links(stars, texts, percent, line_shingles), "line-links")
+    roots = connected_components(links).toDF("doc_id", "root")
+    members = stored(unfinished_tiles(tiles, roots).select("key", "doc_id", "root"), "line-open-tiles")
+    bits = line_bitmaps(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    more = stored(exact_links(tiled_candidates(members.join(bits, "doc_id"), percent), texts, percent, line_shingles),
+                  "line-links")
+    return roots if more.isEmpty() else connected_components(links.union(more)).toDF("doc_id", "root")
+
+
 def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Per document, its lines that occur more than once: hash, group, and whether the group's line stays here."""
     found = stored(line_profiles(docs), "lines")
@@ -128,11 +156,11 @@ def repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
                     .agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("rows"), *(F.min(k).alias(k) for k in keys))
                     .withColumn("line", F.monotonically_increasing_id()), "unique-lines")
     keyed = unique.where("k0 is not null").select(F.explode(F.array(*keys)).alias("key"), "line")
-    pivots = keyed.groupBy("key").agg(F.min("line").alias("a"), F.count("*").alias("rows")).where("rows > 1")
-    pairs = stored(pivots.join(keyed, "key").where("a < line").select("a", F.col("line").alias("b")).distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    pivots = keyed.groupBy("key").agg(F.min("line").alias("pivot"), F.count("*").alias("rows")).where("rows > 1")
+    tiles = stored(pivots.join(keyed, "key").withColumnRenamed("line", "doc_id"), "line-tiles")
+    ends = tiles.select(F.col("doc_id").alias("line")).distinct()
     texts = line_texts(docs, unique.select("line", "h1", "doc_id").join(ends, "line"))
-    roots = connected_components(exact_links(pairs, texts, percent, line_shingles)).toDF("line", "root")
+    roots = similar_lines(tiles, texts, percent).toDF("line", "root")
     grouped = (unique.select("h1", "h2", "line", "doc_id", "rows").join(roots, "line", "left")
                .where("rows > 1 or root is not null").withColumn("group", F.coalesce("root", "line")))
     grouped = stored(grouped, "line-groups")

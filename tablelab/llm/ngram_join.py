@@ -194,6 +194,14 @@ def tiled_candidates(members: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def unfinished_tiles(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The tiles (key, rows, doc_id, ...) of three or more whose members are not all connected, with each member's root."""
+    rooted = (tiles.where("rows > 2").join(roots, "doc_id", "left")
+              .withColumn("root", F.coalesce("root", "doc_id")))
+    unfinished = rooted.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
+    return rooted.join(unfinished.select("key"), "key")
+
+
 def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word ``size``-gram sets are alike.
 
@@ -218,10 +226,8 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
              .distinct())
     links = stored(exact_links(stars, sets, percent), "gram-links")
     roots = connected_components(links).toDF("doc_id", "root")
-    open_tiles = (shared.where("rows > 2").join(roots, "doc_id", "left")
-                  .select("key", "doc_id", "n", F.coalesce("root", "doc_id").alias("root")))
-    unfinished = open_tiles.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 < r1")
-    members = open_tiles.join(unfinished.select("key"), "key").join(sets.select("doc_id", "bits"), "doc_id")
+    members = (unfinished_tiles(shared, roots).select("key", "doc_id", "n", "root")
+               .join(sets.select("doc_id", "bits"), "doc_id"))
     more = exact_links(tiled_candidates(members, percent), sets, percent)
     roots = connected_components(links.union(more)).toDF("doc_id", "root")
 

@@ -133,6 +133,15 @@ def test_line_dedup_keeps_one_line_of_each_group(spark):
     assert all((r.root, r.key, r.items) == ("x", "y", "z") for r in found)
 
 
+def test_line_dedup_follows_a_chain_of_similar_lines(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(300)]
+    chain = [" ".join(words[2 * k:2 * k + 60]) for k in range(100)]
+    docs = spark.createDataFrame([*enumerate(chain), (200, "another line altogether")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs.repartition(4)).collect()}
+    assert {doc_id for doc_id, text in found.items() if text} == {0, 200}
+
+
 @pytest.mark.parametrize("bucket_rows", [8192, 2])
 def test_repeated_windows_are_cut(docs, rows, bucket_rows):
     window, first, expected = 20, {}, {}
