@@ -142,7 +142,7 @@ def similar_lines(tiles: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     links = stored(exact_links(stars, texts, percent, line_shingles), "line-links")
     roots = connected_components(links).toDF("doc_id", "root")
     members = stored(unfinished_tiles(tiles, roots).select("key", "doc_id", "root"), "line-open-tiles")
-    bits = line_bitmaps(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    bits = stored(line_bitmaps(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "line-bitmaps")
     more = stored(exact_links(tiled_candidates(members.join(bits, "doc_id"), percent), texts, percent, line_shingles),
                   "line-links")
     return roots if more.isEmpty() else connected_components(links.union(more)).toDF("doc_id", "root")
