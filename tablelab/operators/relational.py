@@ -42,16 +42,15 @@ def cogroup(sides: dict[str, tuple[DataFrame, list[str]]], key: str) -> DataFram
     ``sides`` maps an output column to (DataFrame, value columns). The inputs
     are tagged and unioned so a single ``groupBy`` gathers every side: one
     shuffle however many inputs there are. A list of one column holds plain
-    values, otherwise structs of the value columns.
+    values, nulls included, otherwise structs of the value columns.
     """
     tagged = []
     for i, (name, (df, cols)) in enumerate(sides.items()):
-        value = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-        tagged.append(df.select(F.col(key), F.lit(i).alias("_side"), value.alias(f"_v{i}")))
+        tagged.append(df.select(F.col(key), F.lit(i).alias("_side"), F.struct(*cols).alias(f"_v{i}")))
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    aggs = [F.sort_array(F.collect_list(F.when(F.col("_side") == i, F.col(f"_v{i}")))).alias(name)
-            for i, name in enumerate(sides)]
-    return union.groupBy(key).agg(*aggs)
+    lists = [F.sort_array(F.collect_list(F.when(F.col("_side") == i, F.col(f"_v{i}")))) for i in range(len(sides))]
+    return union.groupBy(key).agg(*[(values[cols[0]] if len(cols) == 1 else values).alias(name)
+                                    for values, (name, (_, cols)) in zip(lists, sides.items(), strict=True)])
 
 
 def join_on_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",

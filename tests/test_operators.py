@@ -55,10 +55,10 @@ def test_subtract_rows_is_null_safe_and_keeps_repeats(spark):
 
 
 def test_cogroup_gathers_every_side(spark):
-    a = spark.createDataFrame([(1, 5), (1, 3), (2, 7)], "k int, v int")
+    a = spark.createDataFrame([(1, 5), (1, None), (1, 3), (2, 7)], "k int, v int")
     b = spark.createDataFrame([(3, "x")], "k int, w string")
     got = {r["k"]: (r["a"], r["b"]) for r in relational.cogroup({"a": (a, ["v"]), "b": (b, ["w"])}, "k").collect()}
-    assert got == {1: ([3, 5], []), 2: ([7], []), 3: ([], ["x"])}
+    assert got == {1: ([None, 3, 5], []), 2: ([7], []), 3: ([], ["x"])}
 
 
 def test_salted_pairs_equal_plain_pairs(spark):
