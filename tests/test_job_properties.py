@@ -183,6 +183,12 @@ def test_als_factors_shape_and_fit(spark, als_dir):
     sample = factors.collect()
     assert all(len(r["features"]) == 10 and all(math.isfinite(x) for x in r["features"]) for r in sample)
     assert {r["side"] for r in sample} == {"user", "movie"}
+    vectors = {(r["side"], r["id"]): r["features"] for r in sample}
+    held_out = rating_reports.labelled_splits(tables.ratings(spark, als_dir)).where("split = 'validation'").collect()
+    known = [(r["rating"], vectors["user", r["user_id"]], vectors["movie", r["movie_id"]]) for r in held_out
+             if ("user", r["user_id"]) in vectors and ("movie", r["movie_id"]) in vectors]
+    error = sum((rating - sum(x * y for x, y in zip(u, m, strict=True))) ** 2 for rating, u, m in known) / len(known)
+    assert error < 0.8 * _mean_baseline_mse(spark, als_dir, "validation")
     s = rating_reports.labelled_splits(tables.ratings(spark, als_dir))
     train = s.where(F.col("split") == "train")
     model = fz.fit_als(train, als_jobs.DEFAULT_SETTING)
@@ -190,8 +196,6 @@ def test_als_factors_shape_and_fit(spark, als_dir):
     assert fitted < _mean_baseline_mse(spark, als_dir, "train")
 
 
-@pytest.mark.xfail(strict=True, reason="rank 10 with regularisation 0.1 and no bias term overfits the sparse "
-                                       "users: held-out error stays above the train-mean predictor")
 def test_als_test_error_beats_mean_rating(spark, als_dir):
     scored = als_jobs.als_predict_test(spark, als_dir)
     mse = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
