@@ -1,8 +1,8 @@
 """Toxicity scores of documents from their nearest labelled examples.
 
-Documents are compared by the exact cosine of TF-IDF weights over character five-grams that
-toxic examples favour. An inverted index keeps, for each term and block of examples, the
-largest weight, so that blocks which can't hold a near enough example are never read.
+Documents are compared by the cosine of TF-IDF weights over all their character five-grams.
+Each term counts by how clearly its presence tells toxic examples from others; plain TF-IDF
+would find documents on the same subject instead.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.graph import read_table, stored
-from tablelab.llm.scan import SPACED_LOWER, Words, signed, slices
+from tablelab.llm.scan import SPACED_LOWER, Words, slices
 
 TERM_BYTES = 5
-BLOCK = 64
+# Terms in more than this share of the examples are compared by a matrix product, others by lists.
+COMMON = 1 / 16
+SLICE = 1 << 17
 # Weight of the score of documents without a known term, as if it came from that many sure neighbours.
 PRIOR_WEIGHT = 0.05
 
@@ -33,112 +35,134 @@ def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return loads[at] & np.uint64((1 << (8 * TERM_BYTES)) - 1), rows
 
 
-def toxic_terms(examples: DataFrame, max_terms: int, min_documents: int = 5) -> np.ndarray:
-    """The terms whose presence tells toxic examples (text, toxic) from others best, by chi-square."""
+def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each row: the row's number, the term, and how often it occurs there."""
+    terms, rows = terms_of(column)
+    shift = np.uint64(8 * TERM_BYTES)
+    pairs, counts = np.unique(terms | rows.astype(np.uint64) << shift, return_counts=True)
+    return (pairs >> shift).astype(np.int64), pairs & ((np.uint64(1) << shift) - np.uint64(1)), counts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            terms, rows = terms_of(batch.column(0))
-            order = np.lexsort([rows, terms])
-            terms, rows = terms[order], rows[order]
-            new = np.ones(len(terms), dtype=bool)
-            new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-            toxic = batch.column(1).to_numpy(zero_copy_only=False)[rows[new]]
-            found, at = np.unique(terms[new], return_index=True)
-            if len(found):
-                yield pa.record_batch([pa.array(signed(found)), pa.array(np.add.reduceat(toxic, at)),
-                                       pa.array(np.diff(np.append(at, len(toxic))))], names=["term", "toxic", "rows"])
-
-    size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
-    if not 0 < size["t"] < size["n"]:
-        return np.empty(0, dtype=np.uint64)
-    counts = (examples.select("text", F.col("toxic").cast("long")).mapInArrow(run, "term long, toxic long, rows long")
-              .groupBy("term").agg(F.sum("toxic").cast("double").alias("a"), F.sum("rows").cast("double").alias("b"))
-              .where(F.col("a") >= min_documents))
-    share = size["t"] / size["n"]
-    apart = F.col("a") - F.col("b") * share
-    best = (counts.where(apart > 0).withColumn("score", apart * apart / (F.col("b") * (1 - F.col("b") / (size["n"] + 1))))
-            .orderBy(F.desc("score"), "term").limit(max_terms))
-    return np.sort(np.array([row["term"] for row in best.collect()], dtype=np.int64).view(np.uint64))
-
-
-def term_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Per document, the numbers of the vocabulary's terms in it and how often each occurs."""
+
+def known_terms(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``distinct_terms``, with each term as its place in the sorted vocabulary; others are left out."""
+    rows, terms, counts = distinct_terms(column)
+    if not len(vocabulary):
+        return rows[:0], rows[:0], counts[:0]
+    at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    hit = vocabulary[at] == terms
+    return rows[hit], at[hit], counts[hit]
+
+
+def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many documents each term of the vocabulary occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    marks = np.zeros(1 << 16, dtype=bool)
-    factor = np.uint64(0x9E3779B97F4A7C15)
-    marks[(vocabulary * factor >> np.uint64(48)).astype(np.int64)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in slices(batches, limit=1 << 18):
-            terms, rows = terms_of(batch.column(1))
-            maybe = np.flatnonzero(marks[(terms * factor >> np.uint64(48)).astype(np.int64)])
-            terms, rows = terms[maybe], rows[maybe]
-            at = np.minimum(np.searchsorted(known, terms), max(len(known) - 1, 0))
-            hit = known[at] == terms if len(known) else np.zeros(0, dtype=bool)
-            pairs, counts = np.unique(rows[hit] * len(known) + at[hit], return_counts=True)
-            edges = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * len(known)).astype(np.int32)
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(edges, pa.array(pairs % max(len(known), 1))),
-                                   pa.ListArray.from_arrays(edges, pa.array(counts.astype(np.int64)))],
-                                  names=["doc_id", "terms", "counts"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, terms array<long>, counts array<long>")
+        found = np.zeros(len(shared.value) + 1, dtype=np.int64)
+        for batch in slices(batches, 0, SLICE):
+            found[:-1] += np.bincount(known_terms(batch.column(0), shared.value)[1], minlength=len(found) - 1)
+            found[-1] += batch.num_rows
+        terms = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(terms), pa.array(found[terms])], names=["term", "rows"])
+
+    sums = docs.select("text").mapInArrow(run, "term long, rows long").groupBy("term").agg(F.sum("rows").alias("rows")).toArrow()
+    out = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+    out[sums["term"].to_numpy()] = sums["rows"].to_numpy()
+    return out[:-1], int(out[-1])
+
+
+def telling(examples: list[tuple], size: int) -> np.ndarray:
+    """How clearly each of ``size`` terms tells toxic examples from others: the root of its chi-square."""
+    rows, hits = np.zeros(size), np.zeros(size)
+    for _, terms, _, toxic in examples:
+        rows[terms] += 1
+        hits[terms] += toxic
+    share = sum(e[3] for e in examples) / max(len(examples), 1)
+    spread = rows * (1 - rows / (len(examples) + 1)) * share * (1 - share)
+    return np.abs(hits - rows * share) / np.sqrt(np.where(spread > 0, spread, 1))
 
 
 class ExampleIndex:
-    """Labelled examples by term, with the largest weight of each term in each block of examples."""
+    """Labelled examples (doc_id, terms, counts, toxic) by term; ``weights`` has the weight of each term."""
 
     def __init__(self, examples: list[tuple], weights: np.ndarray):
-        self.idf = weights
+        self.weights = weights
         self.ids = np.array([e[0] for e in examples], dtype=np.int64)
         self.toxic = np.array([e[3] for e in examples], dtype=np.float64)
-        blocks = -(-len(examples) // BLOCK)
-        self.highest = np.zeros((len(weights), max(blocks, 1)))
-        lists: list[list] = [[] for _ in weights]
+        sizes = np.zeros(len(weights), dtype=np.int64)
+        for _, terms, _, _ in examples:
+            sizes[terms] += 1
+        common = sizes > COMMON * len(examples)
+        # The row of each common term in the matrix; -1 for others.
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), len(examples)), dtype=np.float32)
+        rare, values = [np.empty(0, dtype=np.int32)], [np.empty(0, dtype=np.float32)]
         for number, (_, terms, counts, _) in enumerate(examples):
-            for term, weight in zip(terms, self.vector(terms, counts), strict=True):
-                lists[term].append((number, weight))
-                self.highest[term, number // BLOCK] = max(self.highest[term, number // BLOCK], weight)
-        self.examples = [np.array([n for n, _ in x], dtype=np.int64) for x in lists]
-        self.weights = [np.array([w for _, w in x]) for x in lists]
-        self.cuts = [np.searchsorted(x, np.arange(self.highest.shape[1] + 1) * BLOCK) for x in self.examples]
-        plain = [e[3] for e in examples if not e[1]]
+            terms, weight = np.asarray(terms, dtype=np.int32), self.vector(terms, counts).astype(np.float32)
+            dense = common[terms]
+            self.matrix[self.place[terms[dense]], number] = weight[dense]
+            rare.append(terms[~dense])
+            values.append(weight[~dense])
+        order = np.argsort(np.concatenate(rare), kind="stable")
+        self.owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x) for x in rare[1:]])[order]
+        self.values = np.concatenate(values)[order]
+        self.cuts = np.concatenate([[0], np.cumsum(np.where(common, 0, sizes))]).astype(np.int64)
+        plain = [e[3] for e in examples if not len(e[1])]
         self.prior = (sum(plain) + 0.5) / (len(plain) + 1) if plain else float(self.toxic.mean()) if examples else 0.0
 
     def vector(self, terms, counts) -> np.ndarray:
-        """TF-IDF weights of unit length."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt(weights @ weights) if len(weights) else weights
+        """Term weights of unit length."""
+        weights = (1 + np.log(counts)) * self.weights[terms] if len(terms) else np.empty(0)
+        return weights / max(np.sqrt(weights @ weights), 1e-300)
+
+    def similarities(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+        """The cosine of each of ``size`` documents with each example, from the documents' terms in order."""
+        edges = np.searchsorted(rows, np.arange(size + 1))
+        values = np.concatenate([self.vector(terms[a:b], counts[a:b]) for a, b in zip(edges, edges[1:], strict=False)])
+        values = values.astype(np.float32)
+        common = self.place[terms] >= 0
+        query = np.zeros((size, len(self.matrix)), dtype=np.float32)
+        query[rows[common], self.place[terms[common]]] = values[common]
+        starts, lengths = self.cuts[terms], self.cuts[terms + 1] - self.cuts[terms]
+        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        cells = np.repeat(rows * len(self.ids), lengths) + self.owners[at]
+        rare = np.bincount(cells, np.repeat(values, lengths) * self.values[at], minlength=size * len(self.ids))
+        return query @ self.matrix + rare.reshape(size, len(self.ids))
+
+    def best(self, scores: np.ndarray, own: int | None, k: int) -> list[tuple[float, int]]:
+        """The ``k`` examples of the largest score, which is above 0, without the one named ``own``."""
+        scores = np.where(self.ids == own, 0, scores)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        found = np.flatnonzero((scores >= least) & (scores > 0))
+        found = found[np.argsort(-scores[found], kind="stable")][:k]
+        return list(zip(scores[found].tolist(), found.tolist(), strict=True))
 
     def nearest(self, terms: list[int], counts: list[int], own: int | None, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of the largest cosine, which is above 0, without the one named ``own``."""
-        query = self.vector(terms, counts)
-        most = query @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-most, kind="stable"):
-            if most[block] <= 0 or len(best) == k and most[block] < -best[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, query, strict=True):
-                a, b = self.cuts[term][block], self.cuts[term][block + 1]
-                scores[self.examples[term][a:b] - block * BLOCK] += weight * self.weights[term][a:b]
-            found = [(-scores[n], int(n + block * BLOCK)) for n in np.flatnonzero(scores)
-                     if self.ids[n + block * BLOCK] != own]
-            best = sorted(best + found)[:k]
-        return [(-score, number) for score, number in best]
-
-
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_terms: int = 256,
-                    neighbours: int = 15) -> DataFrame:
+        """The ``k`` examples nearest to one document."""
+        terms = np.array(terms, dtype=np.int64)
+        return self.best(self.similarities(np.zeros_like(terms), terms, np.array(counts), 1)[0], own, k)
+
+
+def example_terms(texts: pa.Table, vocabulary: np.ndarray) -> list[tuple]:
+    """The labelled documents ``texts`` (doc_id, text, toxic) by their terms, as ``ExampleIndex`` takes them."""
+    examples = []
+    for batch in slices(texts.to_batches(), limit=SLICE):
+        rows, terms, counts = known_terms(batch.column(1), vocabulary)
+        cuts = np.searchsorted(rows, np.arange(1, batch.num_rows))
+        examples += zip(batch.column(0).to_pylist(), np.split(terms.astype(np.int32), cuts), np.split(counts.astype(np.int32), cuts),
+                        batch.column(2).to_pylist(), strict=True)
+    return examples
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, neighbours: int = 15) -> DataFrame:
     """Score each document's toxicity by a vote of its nearest labelled examples.
 
     ``docs`` needs an integer doc_id and text, ``labels`` doc_id and toxic (0 or 1); other
     columns are ignored. At most ``max_examples`` labelled documents are learned from, picked
     by a hash of their id; term frequencies come from all documents. Returns doc_id, score
     (0 to 1) and evidence, the (doc_id, similarity, toxic) of the examples that voted. Votes
-    count by squared similarity. A document without any telling term, also one with a null or
-    empty text, gets the share of toxic ones among such examples. A document never votes on itself.
+    count by squared similarity. A document that shares no term with any example, also one with a null
+    or empty text, gets the share of toxic ones among such examples. A document never votes on itself.
     Without labels of both kinds, all documents get the same score.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -146,32 +170,31 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
               .agg(F.max("toxic").cast("long").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     picked = F.broadcast(stored(picked, "labelled"))
-    vocabulary = toxic_terms(docs.join(picked, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic"), max_terms)
-    counted = stored(term_counts(docs, vocabulary), "term-counts")
-    frequency = np.zeros(len(vocabulary))
-    for term, rows in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[term] = rows
-    examples = (counted.dropDuplicates(["doc_id"]).join(picked, "doc_id").orderBy("toxic", "doc_id").collect())
-    index = ExampleIndex([tuple(e) for e in examples], np.log((counted.count() + 1) / (frequency + 1)) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(index))
+    texts = docs.join(picked, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").toArrow()
+    texts = texts.sort_by("doc_id").combine_chunks()
+    parts = [np.unique(terms_of(x.column(1))[0]) for x in slices(texts.to_batches(), limit=SLICE)]
+    vocabulary = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *parts]))
+    frequency, size = document_frequencies(docs, vocabulary)
+    weights = (np.log((size + 1) / (frequency + 1)) + 1) * telling(example_terms(texts, vocabulary), len(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast((texts, vocabulary, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex.__new__(ExampleIndex)
-        vars(index).update(shared.value)
-        for batch in batches:
+        texts, vocabulary, weights = shared.value
+        index = ExampleIndex(example_terms(texts, vocabulary), weights)
+        for batch in slices(batches, limit=SLICE):
             scores, evidence = [], []
-            for doc_id, terms, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                near = index.nearest(terms, counts, doc_id, neighbours) if terms else []
+            cosines = index.similarities(*known_terms(batch.column(1), vocabulary), batch.num_rows)
+            for doc_id, row in zip(batch.column(0).to_pylist(), cosines, strict=True):
+                near = index.best(row, doc_id, neighbours)
                 votes = np.array([s * s for s, _ in near])
                 toxic = index.toxic[[n for _, n in near]] if near else votes
                 scores.append(float((votes @ toxic + PRIOR_WEIGHT * index.prior) / (votes.sum() + PRIOR_WEIGHT)))
-                evidence.append([{"doc_id": int(index.ids[n]), "similarity": float(s), "toxic": int(index.toxic[n])}
-                                 for s, n in near])
+                evidence.append([{"doc_id": int(index.ids[n]), "similarity": s, "toxic": int(index.toxic[n])} for s, n in near])
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int64())]))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, kind)],
                                   names=["doc_id", "score", "evidence"])
 
-    return counted.mapInArrow(
+    return docs.mapInArrow(
         run, "doc_id long, score double, evidence array<struct<doc_id:long,similarity:double,toxic:long>>")
 
 

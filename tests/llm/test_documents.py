@@ -249,6 +249,31 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(held) / len(held) > 0.98 and scores[900] == scores[901] < 0.25 and len(scores) == 602
 
 
+def test_toxicity_by_many_rare_words(spark):
+    draw = random.Random(5)
+    # Invented words stand in for insults; each document has only two of them.
+    calm, rude = ([start + "".join(draw.choices("abcdefghij", k=8)) for _ in range(200)] for start in "wz")
+    rows = [(k, " ".join(draw.choices(calm, k=30) + (draw.choices(rude, k=2) if k % 2 else [])), k % 2) for k in range(3000)]
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(d, y) for d, _, y in rows if d % 5], "doc_id long, toxic long")
+    toxic = {r.doc_id for r in toxicity.toxicity_scores(docs, labels).where("score >= 0.5").collect()}
+    held = [(d in toxic) == bool(y) for d, _, y in rows if d % 5 == 0]
+    assert sum(held) / len(held) > 0.98
+
+
+def test_rare_and_common_terms_give_the_cosine():
+    draw = np.random.default_rng(3)
+    examples = [(n, terms, draw.integers(1, 5, len(terms)), n % 2)
+                for n in range(200) for terms in [np.flatnonzero(draw.random(90) < np.repeat([0.5, 0.02, 0], 30))]]
+    index = toxicity.ExampleIndex(examples, draw.random(90))
+    dense = np.zeros((200, 90))
+    for n, terms, counts, _ in examples:
+        dense[n, terms] = index.vector(terms, counts)
+    found = index.similarities(*(np.concatenate(x) for x in (
+        [np.full(len(e[1]), e[0]) for e in examples], [e[1] for e in examples], [e[2] for e in examples])), 200)
+    assert 0 < len(index.matrix) < 60 and np.allclose(found, dense @ dense.T, atol=1e-5)
+
+
 def test_block_bounds_give_the_exact_nearest():
     draw = np.random.default_rng(2)
     examples = [(n, terms.tolist(), draw.integers(1, 5, len(terms)).tolist(), n % 2)
