@@ -21,10 +21,12 @@ KINDS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "date": r"(?<![\d-])(?:1[89]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
+    "bank": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    # Groups have at least four digits, but for the last one.
+    "card": r"(?<![\d-])(?=\d{4})\d(?:(?:[ -](?=\d{4}|\d+(?![ -]?\d)))?\d){12,18}(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "secret": r"(?<=password=|passwd=|secret=|token=)[^\s\"'&<>]+",
+    "secret": r"(?:password|passwd|secret|token)=[^\s\"'&<>]+",
     "hex": r"\b(?=[0-9a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}\b",
 }
 ANY_KIND = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
@@ -90,11 +92,40 @@ def check_digit(number: Column) -> Column:
     return F.pmod(-F.aggregate(doubled, F.lit(0), lambda total, d: total + d), F.lit(10))
 
 
+def remainder(number: Column) -> Column:
+    """A bank number's remainder by 97, with its first four characters read last and A to Z as 10 to 35."""
+    chars = F.split(F.regexp_replace(number, "^(.{4})(.*)$", "$2$1"), "")
+    values = F.transform(F.filter(chars, lambda c: c != " "), lambda c: F.position(c, F.lit(DIGITS + UPPER)) - 1)
+    return F.aggregate(values, F.lit(0), lambda total, v: (total * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def valid_part(value: Column) -> Column:
+    """The value, if it is no card or bank number or one with right check digits.
+
+    If only what precedes its last group is such a number, that part; otherwise null.
+    """
+    is_card, is_bank = (F.regexp_like(value, F.lit(f"^(?:{KINDS[kind]})$")) for kind in ("card", "bank"))
+
+    def right(number: Column) -> Column:
+        digits = F.regexp_replace(number, r"\D", "")
+        return F.when(is_bank, (F.length(number) > 14) & (remainder(number) == 1)).otherwise(
+            (F.length(digits) > 12) & (check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1)).cast("int")))
+
+    shorter = F.regexp_replace(value, "[ -][A-Z0-9]+$", "")
+    return F.when(~is_card & ~is_bank, value).when(right(value), value).when(right(shorter), shorter)
+
+
+def bank_pseudonym(value: Column, key: str) -> Column:
+    """Permute all but the country, and compute the check digits anew."""
+    country, rest = F.left(value, F.lit(2)), F.substring(value, F.lit(5), F.length(value))
+    return with_value(permuted_text(rest, key, DIGITS, UPPER), lambda new: F.concat(
+        country, F.lpad((98 - remainder(F.concat(country, F.lit("00"), new))).cast("string"), 2, "0"), new))
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which keeps its distance from the right check digit."""
-    body, last = F.substring(value, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1)).cast("int")
-    return with_value(permuted_text(body, key, DIGITS), lambda new: F.concat(
-        new, F.pmod(last - check_digit(body) + check_digit(new), F.lit(10)).cast("string")))
+    """Permute all digits but the last, which becomes the new check digit."""
+    return with_value(permuted_text(F.left(value, F.length(value) - 1), key, DIGITS),
+                      lambda new: F.concat(new, check_digit(new).cast("string")))
 
 
 def date_pseudonym(value: Column, key: str) -> Column:
@@ -117,13 +148,14 @@ def pseudonym(value: Column, key: str) -> Column:
         "ip": F.array_join(feistel(address, F.array(*[F.lit(256).cast("long")] * 4), key).cast("array<string>"), "."),
         "date": date_pseudonym(value, key),
         "ssn": permuted_text(value, key, DIGITS),
+        "bank": bank_pseudonym(value, key),
         "card": card_pseudonym(value, key),
         # Area and exchange codes never start with 0 or 1, so these two only trade places.
         "phone": after(value, r"\+\d{1,3}[ .-]|\+", lambda v: permuted_text(v, key, "01", "23456789")),
         "key": after(value, "AKIA|ASIA", lambda v: permuted_text(v, key, UPPER + DIGITS)),
         "hex": permuted_text(value, key, HEX),
     }
-    out = permuted_text(value, key, DIGITS, LOWER, UPPER)
+    out = after(value, "[a-z]+=", lambda v: permuted_text(v, key, DIGITS, LOWER, UPPER))
     for kind in reversed(of_kind):
         out = F.when(F.regexp_like(value, F.lit(f"^(?:{KINDS[kind]})$")), of_kind[kind]).otherwise(out)
     return out
@@ -132,19 +164,24 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by pseudonyms, plus their number n_replaced.
 
-    Nothing but the values found changes, and each keeps its length or format: card numbers stay
-    as valid as they were, dates stay dates, and the domain of a mail address, the country code
+    Nothing but the values found changes, and each keeps its length or format: card and bank
+    numbers stay valid, and those with wrong check digits are none; dates stay dates, and the domain of a mail address, the country code
     of a phone number and the kind of an access key stay as they are. The same ``key`` gives the
     same pseudonyms in every run. A null text stays null with 0 replaced; rows are independent
     of each other, so repeated rows, and any other columns, come back as they are.
     """
     found, pieces = F.regexp_extract_all("text", F.lit(ANY_KIND), F.lit(0)), F.split("text", ANY_KIND, -1)
     columns = docs.columns
-    state = docs.select(*columns, found.alias("__found"))
-    replaced = F.when(F.size("__found") > 0, with_value(F.transform("__found", lambda v: pseudonym(v, key)), lambda new: F.array_join(
+    state = docs.select(*columns, F.transform(found, lambda v: F.struct(v.alias("all"), valid_part(v).alias("valid"))).alias("__found"))
+
+    def new_value(v: Column) -> Column:
+        rest = F.substring(v["all"], F.length(v["valid"]) + 1, F.length(v["all"]))
+        return F.coalesce(F.concat(pseudonym(v["valid"], key), rest), v["all"])
+
+    replaced = F.when(F.size("__found") > 0, with_value(F.transform("__found", new_value), lambda new: F.array_join(
         F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.get(new, i), F.lit("")))), ""))).otherwise(F.col("text"))
     return state.select(*(replaced.alias(c) if c == "text" else F.col(f"`{c}`") for c in columns),
-                        F.coalesce(F.size("__found"), F.lit(0)).alias("n_replaced"))
+                        F.coalesce(F.size(F.filter("__found", lambda v: v["valid"].isNotNull())), F.lit(0)).alias("n_replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
