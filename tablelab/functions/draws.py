@@ -17,3 +17,9 @@ def uniform_draw(seed: int, *keys: Column) -> Column:
     text = F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(k.cast("string"), F.lit("\\N")) for k in keys])
     hex8 = F.substring(F.md5(text), 1, 8)
     return F.conv(hex8, 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def whole_draw(seed: int, *keys: Column) -> Column:
+    """A whole number from 0 to 2**60 - 1, drawn like :func:`uniform_draw` but from more bits."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[F.coalesce(k.cast("string"), F.lit("\\N")) for k in keys])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")

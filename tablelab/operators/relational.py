@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.operators.skew import HOT_GROUP_ROWS, hot_keys
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -52,20 +50,3 @@ def cogroup(sides: dict[str, tuple[DataFrame, list[str]]], key: str) -> DataFram
     return union.groupBy(key).agg(*[(values[cols[0]] if len(cols) == 1 else values).alias(name)
                                     for values, (name, (_, cols)) in zip(lists, sides.items(), strict=True)])
 
-
-def join_on_hot_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Equi-join where ``small`` has few rows per key but ``big`` may hold hot keys.
-
-    Rows of ``big`` with a hot key join a broadcast of ``small``'s rows for the
-    hot keys (at most ``hot_rows`` keys' worth, size-checked); the rest take a
-    normal shuffle join. ``how`` is 'inner', 'left' (keep ``big``) or 'left_anti'/'left_semi'.
-    """
-    hot = hot_keys(big, keys, hot_rows)
-    if hot is None:
-        return big.join(small, keys, how)
-    hot_k = hot.select(*keys)
-    big_hot = big.join(hot_k, keys, "left_semi")
-    big_cold = big.join(hot_k, keys, "left_anti")
-    small_hot = F.broadcast(small.join(hot_k, keys, "left_semi"))
-    return big_hot.join(small_hot, keys, how).unionByName(big_cold.join(small, keys, how))

@@ -7,13 +7,11 @@ fixed by the number of dimensions, are small enough to reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablelab.functions.distributions import chi2_sf_udf
+from tablelab.session import ensure_checkpoint_dir
 
 
 def column_stats(df: DataFrame, vector_col: str) -> DataFrame:
@@ -59,20 +57,33 @@ def corr_matrix(df: DataFrame, vector_col: str, dims: int) -> DataFrame:
 def spearman_matrix(df: DataFrame, vector_col: str, dims: int) -> DataFrame:
     """Spearman rank correlation of every ordered pair of positions as ``i, j, corr``.
 
-    Ranks (ties share their mean position) and the correlation come from
-    ``pyspark.ml.stat.Correlation``; only the dims × dims matrix returns.
+    It is the Pearson correlation of the values' ranks, in which tied values share their mean
+    position. Each position's ranks are joined to the rows; a short list of them, as for values
+    with many ties, is broadcast by Spark.
     """
-    spark = df.sparkSession
-    rows = df.where(F.col(vector_col).isNotNull()).select(array_to_vector(vector_col).alias("v"))
-    matrix = Correlation.corr(rows, "v", "spearman").head()[0].toArray()
-    out = []
-    for i in range(dims):
-        for j in range(dims):
-            value = float(matrix[i][j])
-            out.append((i, j, None if value != value else (1.0 if i == j else value)))
-    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-                           T.StructField("corr", T.DoubleType())])
-    return spark.createDataFrame(out, schema)
+    rows = df.where(F.col(vector_col).isNotNull()).select(*[F.col(vector_col)[d].alias(f"x{d}") for d in range(dims)])
+    long = rows.select(F.explode(F.array(*[F.struct(F.lit(d).alias("dim"), F.col(f"x{d}").alias("x")) for d in range(dims)])).alias("v"))
+    ranks = mean_ranks(long.select("v.dim", "v.x"), "dim", "x")
+    for d in range(dims):
+        rows = rows.join(ranks.where(F.col("dim") == d).select(F.col("x").alias(f"x{d}"), F.col("rank").alias(f"r{d}")), f"x{d}")
+    return corr_matrix(rows.select(F.array(*[f"r{d}" for d in range(dims)]).alias("ranks")), "ranks", dims)
+
+
+def mean_ranks(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, value, rank`` of every distinct value: the mean of its rows' positions (from 1) in its group.
+
+    Equal values are counted first. The counts are added up within ranges of values, to which the
+    totals of the ranges before them are added, so that no task sees a whole group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(group, value)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    before = [Window.unboundedPreceding, -1]
+    totals = (counts.groupBy(group, "_range").agg(F.sum("_n").alias("_total"))
+              .withColumn("_offset", F.sum("_total").over(Window.partitionBy(group).orderBy("_range").rowsBetween(*before))))
+    inside = F.sum("_n").over(Window.partitionBy(group, "_range").orderBy(value).rowsBetween(*before))
+    return (counts.withColumn("_inside", inside).join(totals, [group, "_range"])
+            .select(group, value, (F.coalesce("_offset", F.lit(0)) + F.coalesce("_inside", F.lit(0)) + (F.col("_n") + 1) / 2).alias("rank")))
 
 
 def chisq_goodness_of_fit(df: DataFrame, category: Column, categories: list,
@@ -118,3 +129,24 @@ def chisq_independence(cells: DataFrame, group: list[str], row_key: str, col_key
     stat = F.when(dof == 0, F.lit(0.0)).otherwise(F.col("_n") * (F.col("_q") - F.lit(1.0)))
     out = res.select(*group, stat.alias("statistic"), dof.alias("dof"))
     return out.select(*group, "statistic", "dof", chi2_sf_udf("statistic", "dof").alias("p_value"))
+
+
+def chisq_against_shares(observed: DataFrame, shares: DataFrame, group: str, category: str) -> DataFrame:
+    """Test for each group whether its categories are distributed as ``shares`` says.
+
+    ``observed`` has group, category and ``n`` (rows of that category), ``shares`` each category once
+    with its expected ``share``; the shares add up to 1. Returns group, n, statistic, dof and p_value.
+    Categories that a group lacks count 0. A group with a category that ``shares`` lacks can't come
+    from there: its statistic is infinite and its p_value 0. With one category, dof is 0 and p_value 1.
+    Groups meet only the categories they have; the rest is what is missing from 1 in their shares.
+    """
+    total = observed.groupBy(group).agg(F.sum("n").alias("_total"))
+    expected = F.col("_total") * F.col("share")
+    parts = (observed.join(total, group).join(shares.select(category, "share"), category, "left").groupBy(group)
+             .agg(F.max("_total").alias("n"), F.count_if(F.col("share").isNull() & (F.col("n") > 0)).alias("_new"),
+                  F.sum(F.pow(F.col("n") - expected, 2) / expected).alias("_own"), F.sum("share").alias("_share"))
+             .crossJoin(F.broadcast(shares.agg((F.count(F.lit(1)) - 1).cast("int").alias("dof")))))
+    missing = F.greatest(1 - F.col("_share"), F.lit(0.0)) * F.col("n")
+    statistic = F.when(F.col("_new") > 0, F.lit(float("inf"))).when(F.col("dof") == 0, F.lit(0.0)).otherwise(F.col("_own") + missing)
+    return (parts.select(group, "n", statistic.alias("statistic"), "dof")
+            .withColumn("p_value", F.when(F.col("statistic") == float("inf"), F.lit(0.0)).otherwise(chi2_sf_udf("statistic", "dof"))))

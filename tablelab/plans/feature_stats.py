@@ -15,6 +15,7 @@ from tablelab.functions.splits import utc_year
 from tablelab.operators import stats
 from tablelab.operators.profiles import rated
 from tablelab.sources import tables
+from tablelab.sources.rating_files import valid_rating_rows
 
 FEATURE_DIMS = 6
 LABELS = [0.0, 1.0, 2.0]
@@ -102,6 +103,19 @@ def rating_year_independence(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.chisq_independence(cells, [], "rating", "year", "n")
 
 
+def rating_file_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per incoming file with a valid line: chi-square test of its star values against those of the history.
+
+    Probabilities below 1e-12 are given as 0. Every delivery is tested by itself, also a repeated one.
+    """
+    history = rated(tables.ratings(spark, base_dir)).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    shares = history.crossJoin(F.broadcast(history.agg(F.sum("n").alias("all")))).select("rating", (F.col("n") / F.col("all")).alias("share"))
+    lines = valid_rating_rows(tables.rating_lines(spark, base_dir), keep=("path",))
+    tests = stats.chisq_against_shares(lines.groupBy("path", "rating").agg(F.count(F.lit(1)).alias("n")), shares, "path", "rating")
+    p_value = F.when(F.col("p_value") < 1e-12, F.lit(0.0)).otherwise(F.col("p_value"))
+    return tests.select("path", F.col("n").alias("n_valid"), "statistic", "dof", p_value.alias("p_value"))
+
+
 def _even_dof_upper_tail_sql(stat: str, dof: str) -> str:
     """Chi-square upper tail for an even number of degrees of freedom k = 2m:
     exp(-x/2) * sum_{i<m} (x/2)^i / i!, summed in log space; 1 when dof is 0."""
@@ -153,3 +167,4 @@ FEATURE_LABEL_CHISQ_SQL = (
                                rsub="rt.dim = tests.dim", csub="ct.dim = tests.dim",
                                sjoin="tests.dim = shape.dim")
     + f"\nSELECT dim, statistic, dof, {_even_dof_upper_tail_sql('statistic', 'dof')} AS p_value FROM res")
+

@@ -16,7 +16,6 @@ from tablelab.functions.splits import split_label, utc_year
 from tablelab.operators import aggregates as agg
 from tablelab.operators import sampling, windows
 from tablelab.operators.profiles import latest_ratings, rated
-from tablelab.operators.relational import join_on_hot_keys
 from tablelab.plans.recommend import CLEAN_RATINGS_CTE
 from tablelab.sources import tables
 
@@ -303,7 +302,7 @@ def user_mean_centered_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current rating minus its user's mean current rating."""
     p = latest_ratings(_ratings(spark, base_dir))
     means = p.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    joined = join_on_hot_keys(p, means, ["user_id"])
+    joined = p.join(means, "user_id")
     return joined.select("user_id", "movie_id", "rating", "user_mean",
                          (F.col("rating") - F.col("user_mean")).alias("centered"))
 
@@ -386,14 +385,14 @@ def approx_distinct_raters(spark: SparkSession, base_dir: str, rsd: float = 0.05
 def approx_rating_totals(spark: SparkSession, base_dir: str, p: float = 0.01, seed: int = 42,
                          confidence: float = 0.95) -> DataFrame:
     """Row count, rating sum and mean of non-null ratings estimated from a p-sample, with bounds."""
-    sample = sampling.bernoulli_sample(rated(_ratings(spark, base_dir)), p, seed)
+    sample = sampling.bernoulli_sample(rated(tables.placed_ratings(spark, base_dir)), p, seed, tables.PLACE)
     return agg.sample_totals(sample, "rating", p, confidence)
 
 
 def sample_ratings_fraction(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the rows."""
-    return sampling.bernoulli_sample(_ratings(spark, base_dir), fraction, seed)
+    return sampling.bernoulli_sample(tables.placed_ratings(spark, base_dir), fraction, seed, tables.PLACE).select(RATING_COLUMNS)
 
 
 # Sampling rates per star band: below 2.0, 2.0 up to 3.5, 4.0 and above.
@@ -405,7 +404,8 @@ def stratified_rating_sample(spark: SparkSession, base_dir: str, seed: int = 42)
     r = F.col("rating")
     stratum = (F.when(r.isNull(), F.lit(None)).when(r < 2.0, F.lit("low"))
                .when(r < 4.0, F.lit("mid")).otherwise(F.lit("high")))
-    return sampling.stratified_sample(_ratings(spark, base_dir), stratum, STRATUM_RATES, seed)
+    sample = sampling.stratified_sample(tables.placed_ratings(spark, base_dir), stratum, STRATUM_RATES, seed, tables.PLACE)
+    return sample.select(RATING_COLUMNS)
 
 
 def sample_exact_users(spark: SparkSession, base_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
@@ -419,7 +419,20 @@ def sample_exact_users(spark: SparkSession, base_dir: str, k: int = 100, seed: i
 
 def random_split_ratings(spark: SparkSession, base_dir: str, weights=(8, 2), seed: int = 42) -> DataFrame:
     """Every row labelled part 0 or 1 with probabilities of the normalised weights."""
-    return sampling.weighted_split(_ratings(spark, base_dir), list(weights), seed, "part")
+    parts = sampling.weighted_split(tables.placed_ratings(spark, base_dir), list(weights), seed, tables.PLACE, "part")
+    return parts.select(*RATING_COLUMNS, "part")
+
+
+def movie_mean_bootstrap(spark: SparkSession, base_dir: str, resamples: int = 200, seed: int = 42) -> DataFrame:
+    """Each movie's mean rating with its standard error and range, from resampled ratings."""
+    found = sampling.bootstrap_means(_ratings(spark, base_dir), "movie_id", "rating", resamples, seed)
+    return found.withColumnsRenamed({"n": "n_ratings", "mean": "mean_rating"})
+
+
+def movie_rater_panel(spark: SparkSession, base_dir: str, k: int = 50, seed: int = 42) -> DataFrame:
+    """A random panel of up to ``k`` raters for every movie, with the movie's number of raters."""
+    panel = sampling.panel_per_group(rated(_ratings(spark, base_dir)), "movie_id", "user_id", k, seed)
+    return panel.withColumnRenamed("size", "n_raters")
 
 
 def zip_rows_by_position(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ SQL constants state the same results for DuckDB over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators import neighborhood as nb
-from tablelab.operators.profiles import latest_ratings
+from tablelab.operators.profiles import latest_ratings, rated
+from tablelab.operators.windows import gap_free_index
 from tablelab.sources import tables
+from tablelab.sources.catalogue import CATALOGUE_CTE, catalogue
 from tablelab.sources.sinks import write_and_reload
 
 # Current profile: non-null ratings, one per (user, movie), latest ts then highest rating.
@@ -250,3 +252,59 @@ def item_top_neighbors(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 
 
 ITEM_TOP_NEIGHBORS_SQL = f"SELECT * FROM ({_neighbors_sql('movie_id', 'user_id')}) WHERE rank <= 10"
+
+
+def item_cf_scores_for_rated(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Item-based scores of the unseen movies that a requesting user rated a near movie of."""
+    return nb.item_cf_scores(stored_profile(spark, base_dir), tables.target_users(spark, base_dir), k)
+
+
+ITEM_CF_SCORES_FOR_RATED_SQL = f"""WITH {CLEAN_RATINGS_CTE},
+top AS ({ITEM_TOP_NEIGHBORS_SQL}),
+mine AS (SELECT * FROM clean WHERE user_id IN (SELECT user_id FROM target_users)),
+sc AS (SELECT mine.user_id, top.movie_id, sum(top.sim * mine.rating) / sum(mine.rating) AS score
+       FROM top JOIN mine ON mine.movie_id = top.neighbor_id GROUP BY 1, 2)
+SELECT user_id, movie_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, movie_id) AS INTEGER) AS rank
+FROM sc WHERE NOT EXISTS (SELECT 1 FROM mine WHERE mine.user_id = sc.user_id AND mine.movie_id = sc.movie_id)"""
+
+
+def most_rated_first(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """movie_id and position (from 0) of ``movies`` by their number of distinct raters, ties by smaller movie_id."""
+    raters = ratings.select("movie_id", "user_id").distinct().groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = movies.select("movie_id").join(raters, "movie_id", "left").select("movie_id", F.coalesce("n", F.lit(0)).alias("n"))
+    return gap_free_index(counted, [F.desc("n"), F.asc("movie_id")], "position").select("movie_id", "position")
+
+
+def recommendations_for_every_request(spark: SparkSession, base_dir: str, length: int = 50) -> DataFrame:
+    """Up to ``length`` unseen catalogue movies for every requesting user, known or not; writes the table.
+
+    First come those that similar users recommend (source 'similar'), then the most rated ones ('popular').
+    """
+    ratings = tables.ratings(spark, base_dir)
+    users = tables.target_users(spark, base_dir).select("user_id").distinct()
+    titles = write_and_reload(spark, catalogue(tables.movie_lines(spark, base_dir)).select("movie_id", "title"), "titles")
+    seen = ratings.join(users, "user_id", "left_semi").select("user_id", "movie_id").distinct()
+    similar = (nb.user_cf_recommend(stored_profile(spark, base_dir), users).join(titles, "movie_id", "left_semi")
+               .join(seen, ["user_id", "movie_id"], "left_anti")
+               .withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("rank"))).where(F.col("rank") <= length))
+    similar = write_and_reload(spark, similar.select("user_id", "movie_id", "rank"), "similar_first")
+    known = similar.groupBy("user_id").agg(F.max("rank").alias("_known"))
+    popular = nb.first_unseen(users, seen.unionByName(similar.drop("rank")), most_rated_first(titles, rated(ratings)), length)
+    rest = (popular.join(known, "user_id", "left").withColumn("rank", F.col("rank") + F.coalesce("_known", F.lit(0)))
+            .where(F.col("rank") <= length).select("user_id", "movie_id", "rank", F.lit("popular").alias("source")))
+    both = similar.withColumn("source", F.lit("similar")).unionByName(rest).join(titles, "movie_id")
+    return write_and_reload(spark, both.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "source"),
+                            "recommendations")
+
+
+RECOMMENDATIONS_FOR_EVERY_REQUEST_SQL = f"""WITH {CATALOGUE_CTE},
+cf AS ({USER_CF_RECOMMEND_SQL}),
+n AS (SELECT movie_id, count(DISTINCT user_id) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY 1),
+cand AS (SELECT u.user_id, c.movie_id, c.title, coalesce(n.n, 0) AS n, cf.rank AS cf_rank
+         FROM (SELECT DISTINCT user_id FROM target_users) u CROSS JOIN catalogue c LEFT JOIN n USING (movie_id)
+              LEFT JOIN cf ON cf.user_id = u.user_id AND cf.movie_id = c.movie_id
+         WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.movie_id = c.movie_id))
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY cf_rank NULLS LAST, n DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, title, CASE WHEN cf_rank IS NULL THEN 'popular' ELSE 'similar' END AS source
+FROM cand QUALIFY rank <= 50"""

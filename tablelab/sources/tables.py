@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_SCHEMA = T.StructType([
@@ -23,6 +24,16 @@ def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ratings").select("user_id", "movie_id", "rating", "ts")
 
 
+# The columns that tell the rows of ``placed_ratings`` apart.
+PLACE = ["file", "row"]
+
+
+def placed_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating history with each row's file name and number in the file, which don't depend on how it is read."""
+    return read_table(spark, base_dir, "ratings").select(
+        "user_id", "movie_id", "rating", "ts", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw incoming rating lines: path, line_no, value, arrived_at."""
     return read_table(spark, base_dir, "rating_lines")

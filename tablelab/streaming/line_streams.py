@@ -16,14 +16,15 @@ import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tablelab.functions.text import space_tokens
+from tablelab.plans.ingest_jobs import ratings_table
 from tablelab.sources import rating_files as rf
+from tablelab.sources.keyed_table import read_if_written
 
 log = logging.getLogger("tablelab")
 
@@ -63,14 +64,6 @@ def batch_folder_writer(root: str, partition_by: list[str] | None = None) -> Cal
     return write
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All micro-batch folders under ``root`` (empty when none was written yet)."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- typed ingest
 
 def ingest_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
@@ -88,7 +81,7 @@ def ingest_stream(spark: SparkSession, landing: str, out_root: str, checkpoint:
 
 def ingested_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     """The typed rows appended so far: path, line_no, user_id, movie_id, rating, ts."""
-    lines = _read_batches(spark, f"{out_root}/lines",
+    lines = read_if_written(spark, f"{out_root}/lines",
                           "path string, line_no bigint, value string, reason string, user_id bigint, "
                           "movie_id bigint, rating double, ts bigint, batch int, outcome string")
     return lines.where(F.col("outcome") == "valid").select("path", "line_no", *rf.PARSED_COLUMNS)
@@ -148,7 +141,7 @@ def word_count_stream(spark: SparkSession, landing: str, out_root: str, checkpoi
 
 def current_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """word, count as of the last micro-batch (a running count only grows, so the latest is the largest)."""
-    log_df = _read_batches(spark, out_root, "word string, count bigint, batch int")
+    log_df = read_if_written(spark, out_root, "word string, count bigint, batch int")
     return log_df.groupBy("word").agg(F.max("count").alias("count"))
 
 
@@ -161,7 +154,7 @@ def hourly_counts_stream(spark: SparkSession, landing: str, out_root: str, check
     The watermark trails the greatest event time seen in earlier micro-batches
     by a day. A stateful dedupe on (path, line_no, event time) drops every row
     at or below it, row by row; its state only holds the last day of lines.
-    Each micro-batch then appends its partial counts.
+    Each micro-batch then appends its partial counts. :func:`late_lines` tells how many were dropped.
     """
     stream = line_file_stream(spark, landing, RATING_LINES_SCHEMA, files_per_batch)
     valid = rf.parse_rating_lines(stream).where(F.col("reason").isNull())
@@ -173,7 +166,7 @@ def hourly_counts_stream(spark: SparkSession, landing: str, out_root: str, check
     def write(df: DataFrame, batch_id: int) -> None:
         partial = df.groupBy("movie_id", (F.col("ts") - F.pmod("ts", F.lit(3600))).alias("hour_start")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
-        partial.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        partial.write.mode("overwrite").parquet(f"{out_root}/counts/batch={batch_id}")
 
     # With several stateful operators allowed, Spark filters late rows against
     # the previous micro-batch's watermark; this query has one stateful
@@ -187,14 +180,22 @@ def hourly_counts_stream(spark: SparkSession, landing: str, out_root: str, check
             spark.conf.unset(ALLOW_MULTIPLE_STATEFUL)
         else:
             spark.conf.set(ALLOW_MULTIPLE_STATEFUL, previous)
-    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
-    log.info("hourly counts: %s late lines dropped in this run", late)
     return query
 
 
+def late_lines(spark: SparkSession, landing: str, out_root: str) -> DataFrame:
+    """One row, n_late: the valid lines landed so far that came too late to be counted.
+
+    It is what the counts lack, so it holds after any number of micro-batches and restarts.
+    """
+    landed = rf.parse_rating_lines(spark.read.schema(RATING_LINES_SCHEMA).parquet(landing)).where(F.col("reason").isNull())
+    counted = hourly_counts(spark, out_root).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("counted"))
+    return landed.agg(F.count(F.lit(1)).alias("landed")).crossJoin(counted).select((F.col("landed") - F.col("counted")).alias("n_late"))
+
+
 def hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """movie_id, hour_start, n, mean_rating over all micro-batches so far."""
-    parts = _read_batches(spark, out_root, "movie_id bigint, hour_start bigint, n bigint, rating_sum double, "
+    parts = read_if_written(spark, f"{out_root}/counts", "movie_id bigint, hour_start bigint, n bigint, rating_sum double, "
                                            "batch int")
     return parts.groupBy("movie_id", "hour_start").agg(
         F.sum("n").alias("n"), (F.sum("rating_sum") / F.sum("n")).alias("mean_rating"))
@@ -204,24 +205,24 @@ def hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def latest_ratings_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                           files_per_batch: int = 1) -> StreamingQuery:
-    """Keep the current rating per (user, movie) in the state store; append the pairs each batch changed.
+    """Merge the valid lines of each micro-batch into the table of current ratings at ``out_root``.
 
-    The current rating is the maximum of (ts, rating), so a late line with an
-    older time never replaces a newer one, whatever the arrival order.
+    A pair keeps its greatest (ts, rating), so a late line with an older time never replaces a newer
+    one, and a micro-batch that is replayed after a failure changes nothing.
     """
     stream = line_file_stream(spark, landing, RATING_LINES_SCHEMA, files_per_batch)
-    valid = rf.parse_rating_lines(stream).where(F.col("reason").isNull())
-    current = valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("best"))
-    flat = current.select("user_id", "movie_id", F.col("best.rating").alias("rating"), F.col("best.ts").alias("ts"))
-    writer = flat.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out_root))
-    return run_available(writer, checkpoint)
+    valid = rf.parse_rating_lines(stream).where(F.col("reason").isNull()).select(*rf.PARSED_COLUMNS)
+    table = ratings_table(spark, out_root)
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        table.merge(rows)
+
+    return run_available(valid.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """user_id, movie_id, rating, ts: each pair's latest published value."""
-    changes = _read_batches(spark, out_root, "user_id bigint, movie_id bigint, rating double, ts bigint, batch int")
-    best = changes.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("b"))
-    return best.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+    """user_id, movie_id, rating, ts: the table of current ratings."""
+    return ratings_table(spark, out_root).read().select("user_id", "movie_id", "rating", "ts")
 
 
 # ------------------------------------------------------ per-file delivery report
@@ -252,7 +253,7 @@ def file_report_stream(spark: SparkSession, landing: str, out_root: str, checkpo
 
 def file_reports(spark: SparkSession, out_root: str) -> DataFrame:
     """The reports of all files landed so far, one row per path."""
-    reports = _read_batches(spark, out_root, "path string, arrived_at timestamp, n_lines bigint, n_valid bigint, "
+    reports = read_if_written(spark, out_root, "path string, arrived_at timestamp, n_lines bigint, n_valid bigint, "
                                              "n_invalid bigint, min_ts bigint, max_ts bigint, n_late bigint, "
                                              "batch int")
     return reports.select("path", "arrived_at", "n_lines", "n_valid", "n_invalid", "min_ts", "max_ts", "n_late")

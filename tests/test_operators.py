@@ -10,7 +10,7 @@ from tablelab.functions.distributions import chi2_sf
 from tablelab.functions.parsing import strip_ascii
 from tablelab.operators import aggregates as agg
 from tablelab.operators import relational, sampling, skew, windows
-from tablelab.operators.neighborhood import corating_pairs
+from tablelab.operators.neighborhood import corating_pairs, first_unseen
 from tablelab.sources import catalogue as cat
 from tablelab.sources import rating_files as rf
 
@@ -61,27 +61,20 @@ def test_cogroup_gathers_every_side(spark):
     assert got == {1: ([None, 3, 5], []), 2: ([7], []), 3: ([], ["x"])}
 
 
-def test_salted_pairs_equal_plain_pairs(spark):
+def test_pairs_of_split_keys_equal_plain_pairs(spark):
     rnd = random.Random(7)
-    # Made-up ratings where movie 1 is hot, so the salted path is taken.
+    # Made-up ratings where movie 1 is hot, so its rows are split.
     rows = [(u, 1, float(rnd.randint(1, 10)) / 2) for u in range(60)]
     rows += [(u, m, float(rnd.randint(1, 10)) / 2) for u in range(60) for m in range(2, 6) if rnd.random() < 0.3]
     profile = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
-    salted = corating_pairs(profile, "user_id", "movie_id", hot_rows=8)
-    plain = corating_pairs(profile, "user_id", "movie_id", hot_rows=10 ** 9)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    split = corating_pairs(profile, "user_id", "movie_id", cell_rows=8)
+    plain = corating_pairs(profile, "user_id", "movie_id", cell_rows=10 ** 9)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     by_movie = {}
     for u, m, r in rows:
         by_movie.setdefault(m, []).append(u)
     expected = sum(len(v) * (len(v) - 1) // 2 for v in by_movie.values())
-    assert salted.count() == expected
-
-
-def test_hot_keys_bounded(spark):
-    df = spark.createDataFrame([(1,)] * 20 + [(2,)] * 3, "k int")
-    hot = skew.hot_keys(df, ["k"], 10)
-    assert [(r["k"], r["n_rows"], r["n_salts"]) for r in hot.collect()] == [(1, 20, 2)]
-    assert skew.hot_keys(df, ["k"], 100) is None
+    assert split.count() == expected
 
 
 def test_gap_free_index_and_zip(spark):
@@ -135,7 +128,7 @@ def test_a_key_with_a_third_of_the_rows_is_paired_by_several_tasks(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        pairs = corating_pairs(profile, "user_id", "movie_id", hot_rows=50)
+        pairs = corating_pairs(profile, "user_id", "movie_id", cell_rows=50)
         hot = pairs.where(F.col("movie_id") == 0).withColumn("task", F.spark_partition_id())
         per_task = [r["n"] for r in hot.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()]
     finally:
@@ -145,12 +138,32 @@ def test_a_key_with_a_third_of_the_rows_is_paired_by_several_tasks(spark):
     assert len(per_task) > 1 and max(per_task) < 0.5 * sum(per_task)
 
 
-def test_hot_keys_are_few_however_many_keys_are_busy(spark):
-    df = spark.range(2000).selectExpr("id % 100 as k").union(spark.range(500).selectExpr("7L as k"))
-    hot = skew.hot_keys(df, ["k"], 5, max_keys=10)
-    assert [(r["k"], r["n_rows"], r["n_salts"]) for r in hot.collect()] == [(7, 520, 3)]
-
-
 def test_strip_ascii_keeps_a_space_before_a_final_unicode_line_break(spark):
     row = spark.createDataFrame([("\t a \u0085",)], "v string").select(strip_ascii(F.col("v")).alias("v")).first()
     assert row["v"] == "a \u0085"
+
+
+def test_no_cell_of_a_grid_join_holds_a_whole_side_of_a_large_key(spark):
+    left = spark.range(900).selectExpr("if(id < 600, 0L, id) as k", "id as a")
+    right = spark.range(700).selectExpr("if(id < 500, 0L, id) as k", "id as b", "'x' as a_part")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        found = skew.grid_join(left, right, ["k"], "a", "b", cell_rows=100).withColumn("task", F.spark_partition_id())
+        tasks = found.where("k = 0").groupBy("task").agg(F.count_distinct("a").alias("a"), F.count_distinct("b").alias("b")).collect()
+        rows = sorted((r.k, r.a, r.b) for r in found.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows == sorted((r.k, r.a, r.b) for r in left.join(right, "k").collect()) and len(rows) > 300_000
+    assert len(tasks) > 10 and max(r.a for r in tasks) < 600 and max(r.b for r in tasks) < 500
+
+
+def test_first_unseen_fills_lists_from_an_order(spark):
+    order = spark.range(8).selectExpr("id as position", "100 - id as movie_id")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    seen = spark.createDataFrame([(1, 100), (1, 98), (1, 98), (1, 1), *((2, 100 - n) for n in range(7))], "user_id long, movie_id long")
+    found = sorted(map(tuple, first_unseen(users, seen, order, 3).collect()))
+    assert found == [(1, 96, 3), (1, 97, 2), (1, 99, 1), (2, 93, 1), (3, 98, 3), (3, 99, 2), (3, 100, 1)]
