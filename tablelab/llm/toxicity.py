@@ -1,8 +1,10 @@
 """Toxicity scores of documents from their nearest labelled examples.
 
-Documents are compared by the cosine of TF-IDF weights over all their character five-grams.
-Each term counts by how clearly its presence tells toxic examples from others; plain TF-IDF
-would find documents on the same subject instead.
+Documents are compared by the cosine of TF-IDF weights over character five-grams. Each term counts
+by how clearly its presence tells toxic examples from others, and terms that don't tell are
+left out; plain TF-IDF would find documents on the same subject instead. The examples stand
+in an inverted index, cut into blocks. The largest weight of a term in a block bounds what any
+example there can score, so that only blocks that can hold a nearest example are read.
 """
 
 from __future__ import annotations
@@ -18,11 +20,16 @@ from tablelab.llm.graph import read_table, stored
 from tablelab.llm.scan import SPACED_LOWER, Words, slices
 
 TERM_BYTES = 5
-# Terms in more than this share of the examples are compared by a matrix product, others by lists.
-COMMON = 1 / 16
-SLICE = 1 << 17
+SLICE = 1 << 18
+# A term tells toxic examples from others if its presence explains this share of the labels' variance,
+# which is its chi-square over the number of examples.
+TELLING = 0.001
+BLOCK = 64
+# Blocks read before the bounds of the others are compared with what was found.
+FIRST_BLOCKS = 3
 # Weight of the score of documents without a known term, as if it came from that many sure neighbours.
 PRIOR_WEIGHT = 0.05
+LOOKUP_BITS = 22
 
 
 def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,124 +42,156 @@ def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return loads[at] & np.uint64((1 << (8 * TERM_BYTES)) - 1), rows
 
 
-def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms of each row: the row's number, the term, and how often it occurs there."""
-    terms, rows = terms_of(column)
     shift = np.uint64(8 * TERM_BYTES)
-    pairs, counts = np.unique(terms | rows.astype(np.uint64) << shift, return_counts=True)
+    pairs, counts = np.unique(terms.astype(np.uint64) | rows.astype(np.uint64) << shift, return_counts=True)
     return (pairs >> shift).astype(np.int64), pairs & ((np.uint64(1) << shift) - np.uint64(1)), counts
 
 
-def known_terms(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``distinct_terms``, with each term as its place in the sorted vocabulary; others are left out."""
-    rows, terms, counts = distinct_terms(column)
-    if not len(vocabulary):
-        return rows[:0], rows[:0], counts[:0]
-    at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
-    hit = vocabulary[at] == terms
-    return rows[hit], at[hit], counts[hit]
+class Vocabulary:
+    """Known terms by their place; a table of hashed bits turns most others away at once."""
 
+    def __init__(self, terms: np.ndarray):
+        self.terms = np.sort(terms.astype(np.uint64))
+        self.maybe = np.zeros(1 << LOOKUP_BITS, dtype=bool)
+        self.maybe[self.slot(self.terms)] = True
 
-def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each term of the vocabulary occurs, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    @staticmethod
+    def slot(terms: np.ndarray) -> np.ndarray:
+        return (terms * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)
+
+    def find(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct known terms of each row: the row's number, the term's place, and how often it occurs there."""
+        terms, rows = terms_of(column)
+        near = np.flatnonzero(self.maybe[self.slot(terms)])
+        terms, rows = terms[near], rows[near]
+        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
+        hit = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
+        found, places, counts = distinct_pairs(rows[hit], at[hit])
+        return found, places.astype(np.int64), counts
+
+
+def telling_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose presence tells toxic examples (doc_id, text, toxic) from others, and the root of their chi-square."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(shared.value) + 1, dtype=np.int64)
+        for batch in slices(batches, 0, 16 * SLICE):
+            terms, rows = terms_of(batch.column(0))
+            rows, terms, _ = distinct_pairs(rows, terms)
+            own, number = np.unique(terms, return_inverse=True)
+            toxic = batch.column(1).to_numpy()[rows]
+            yield pa.record_batch([pa.array(own.astype(np.int64)), pa.array(np.bincount(number, minlength=len(own))),
+                                   pa.array(np.bincount(number, toxic, minlength=len(own)).astype(np.int64))], names=["term", "rows", "hits"])
+
+    size, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = toxic / max(size, 1)
+    spread = F.col("rows") * (1 - F.col("rows") / (size + 1)) * (share * (1 - share))
+    chi_square = F.try_divide(F.pow(F.col("hits") - F.col("rows") * share, 2), spread)
+    found = (examples.select("text", "toxic").mapInArrow(run, "term long, rows long, hits long").groupBy("term")
+             .agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits")).select("term", chi_square.alias("x"))
+             .where(F.col("x") > TELLING * size).toArrow().sort_by("term"))
+    return found["term"].to_numpy().astype(np.uint64), np.sqrt(found["x"].to_numpy())
+
+
+def document_frequencies(docs: DataFrame, shared) -> tuple[np.ndarray, int]:
+    """In how many documents each term of the broadcast vocabulary occurs, and the number of documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(shared.value.terms) + 1, dtype=np.int64)
         for batch in slices(batches, 0, SLICE):
-            found[:-1] += np.bincount(known_terms(batch.column(0), shared.value)[1], minlength=len(found) - 1)
+            found[:-1] += np.bincount(shared.value.find(batch.column(0))[1], minlength=len(found) - 1)
             found[-1] += batch.num_rows
         terms = np.flatnonzero(found)
         yield pa.record_batch([pa.array(terms), pa.array(found[terms])], names=["term", "rows"])
 
     sums = docs.select("text").mapInArrow(run, "term long, rows long").groupBy("term").agg(F.sum("rows").alias("rows")).toArrow()
-    out = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+    out = np.zeros(len(shared.value.terms) + 1, dtype=np.int64)
     out[sums["term"].to_numpy()] = sums["rows"].to_numpy()
     return out[:-1], int(out[-1])
 
 
-def telling(examples: list[tuple], size: int) -> np.ndarray:
-    """How clearly each of ``size`` terms tells toxic examples from others: the root of its chi-square."""
-    rows, hits = np.zeros(size), np.zeros(size)
-    for _, terms, _, toxic in examples:
-        rows[terms] += 1
-        hits[terms] += toxic
-    share = sum(e[3] for e in examples) / max(len(examples), 1)
-    spread = rows * (1 - rows / (len(examples) + 1)) * share * (1 - share)
-    return np.abs(hits - rows * share) / np.sqrt(np.where(spread > 0, spread, 1))
+def example_vectors(examples: DataFrame, shared) -> list[tuple]:
+    """The examples by their known terms, as ``ExampleIndex`` takes them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE):
+            rows, terms, counts = shared.value.find(batch.column(1))
+            cuts = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32))
+            yield pa.record_batch([batch.column(0), *(pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int64))) for x in (terms, counts)),
+                                   batch.column(2)], names=["doc_id", "terms", "counts", "toxic"])
+
+    found = examples.select("doc_id", "text", "toxic").mapInArrow(run, "doc_id long, terms array<long>, counts array<long>, toxic long").toArrow()
+    return list(zip(*(column.to_pylist() for column in found.sort_by("doc_id").columns), strict=True))
 
 
 class ExampleIndex:
-    """Labelled examples (doc_id, terms, counts, toxic) by term; ``weights`` has the weight of each term."""
+    """Labelled examples (doc_id, terms, counts, toxic) by term and block; ``weights`` has the weight of each term.
+
+    Everything is in flat arrays, so that a worker loads it once and at once. Examples with the
+    same label and the same heaviest term are neighbours, which keeps the bounds of blocks low.
+    """
 
     def __init__(self, examples: list[tuple], weights: np.ndarray):
         self.weights = weights
-        self.ids = np.array([e[0] for e in examples], dtype=np.int64)
-        self.toxic = np.array([e[3] for e in examples], dtype=np.float64)
-        sizes = np.zeros(len(weights), dtype=np.int64)
-        for _, terms, _, _ in examples:
-            sizes[terms] += 1
-        common = sizes > COMMON * len(examples)
-        # The row of each common term in the matrix; -1 for others.
-        self.place = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((int(common.sum()), len(examples)), dtype=np.float32)
-        rare, values = [np.empty(0, dtype=np.int32)], [np.empty(0, dtype=np.float32)]
-        for number, (_, terms, counts, _) in enumerate(examples):
-            terms, weight = np.asarray(terms, dtype=np.int32), self.vector(terms, counts).astype(np.float32)
-            dense = common[terms]
-            self.matrix[self.place[terms[dense]], number] = weight[dense]
-            rare.append(terms[~dense])
-            values.append(weight[~dense])
-        order = np.argsort(np.concatenate(rare), kind="stable")
-        self.owners = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x) for x in rare[1:]])[order]
-        self.values = np.concatenate(values)[order]
-        self.cuts = np.concatenate([[0], np.cumsum(np.where(common, 0, sizes))]).astype(np.int64)
+        vectors = [self.vector(np.asarray(e[1], dtype=np.int64), np.asarray(e[2])) for e in examples]
+        heaviest = [int(e[1][int(np.argmax(v))]) if len(v) else -1 for e, v in zip(examples, vectors, strict=True)]
+        order = sorted(range(len(examples)), key=lambda n: (examples[n][3], heaviest[n], examples[n][0]))
+        self.ids = np.array([examples[n][0] for n in order], dtype=np.int64)
+        self.toxic = np.array([examples[n][3] for n in order], dtype=np.float64)
+        self.row_of = {int(doc_id): row for row, doc_id in enumerate(self.ids)}
+        self.blocks = max(1, -(-len(examples) // BLOCK))
+        terms = np.concatenate([np.empty(0, dtype=np.int64), *(np.asarray(examples[n][1], dtype=np.int64) for n in order)])
+        owners = np.repeat(np.arange(len(order)), [len(examples[n][1]) for n in order])
+        values = np.concatenate([np.empty(0), *(vectors[n] for n in order)]).astype(np.float32)
+        cells = terms * self.blocks + owners // BLOCK
+        by_cell = np.argsort(cells, kind="stable")
+        self.owners, self.values = owners[by_cell].astype(np.int32), values[by_cell]
+        self.cuts = np.zeros(len(weights) * self.blocks + 1, dtype=np.int32)
+        np.cumsum(np.bincount(cells, minlength=len(self.cuts) - 1), out=self.cuts[1:])
+        peaks = np.zeros(len(self.cuts) - 1, dtype=np.float32)
+        np.maximum.at(peaks, cells, values)
+        self.peaks = peaks.reshape(-1, self.blocks)
         plain = [e[3] for e in examples if not len(e[1])]
         self.prior = (sum(plain) + 0.5) / (len(plain) + 1) if plain else float(self.toxic.mean()) if examples else 0.0
 
-    def vector(self, terms, counts) -> np.ndarray:
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Term weights of unit length."""
         weights = (1 + np.log(counts)) * self.weights[terms] if len(terms) else np.empty(0)
         return weights / max(np.sqrt(weights @ weights), 1e-300)
 
-    def similarities(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-        """The cosine of each of ``size`` documents with each example, from the documents' terms in order."""
-        edges = np.searchsorted(rows, np.arange(size + 1))
-        values = np.concatenate([self.vector(terms[a:b], counts[a:b]) for a, b in zip(edges, edges[1:], strict=False)])
-        values = values.astype(np.float32)
-        common = self.place[terms] >= 0
-        query = np.zeros((size, len(self.matrix)), dtype=np.float32)
-        query[rows[common], self.place[terms[common]]] = values[common]
-        starts, lengths = self.cuts[terms], self.cuts[terms + 1] - self.cuts[terms]
-        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        cells = np.repeat(rows * len(self.ids), lengths) + self.owners[at]
-        rare = np.bincount(cells, np.repeat(values, lengths) * self.values[at], minlength=size * len(self.ids))
-        return query @ self.matrix + rare.reshape(size, len(self.ids))
-
-    def best(self, scores: np.ndarray, own: int | None, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of the largest score, which is above 0, without the one named ``own``."""
-        scores = np.where(self.ids == own, 0, scores)
+    def add_scores(self, scores: np.ndarray, terms: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> None:
+        """Add the cosines of the examples in ``blocks`` with a document."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        starts = self.cuts[cells]
+        lengths = self.cuts[cells + 1] - starts
+        some = np.flatnonzero(lengths)
+        starts, lengths = starts[some], lengths[some]
+        at = np.repeat(starts - np.cumsum(lengths, dtype=np.int32) + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)
+        weights = np.repeat(values.astype(np.float32)[some // len(blocks)], lengths) * self.values[at]
+        scores += np.bincount(self.owners[at], weights, minlength=len(scores))
+
+    def nearest(self, terms, counts, own: int | None, k: int) -> list[tuple[float, int]]:
+        """The (cosine, number) of the ``k`` examples nearest to a document, without the one named ``own``."""
+        terms = np.asarray(terms, dtype=np.int64)
+        scores, values, own = np.zeros(len(self.ids)), self.vector(terms, np.asarray(counts)), self.row_of.get(own)
+        bounds = values @ self.peaks[terms]
+        order = np.argsort(-bounds)
+        self.add_scores(scores, terms, values, order[:FIRST_BLOCKS])
+        if own is not None:
+            scores[own] = 0
         least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-5)]
+        if len(rest):
+            self.add_scores(scores, terms, values, rest)
+            if own is not None:
+                scores[own] = 0
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
         found = np.flatnonzero((scores >= least) & (scores > 0))
-        found = found[np.argsort(-scores[found], kind="stable")][:k]
+        found = found[np.lexsort((self.ids[found], -scores[found]))][:k]
         return list(zip(scores[found].tolist(), found.tolist(), strict=True))
 
-    def nearest(self, terms: list[int], counts: list[int], own: int | None, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples nearest to one document."""
-        terms = np.array(terms, dtype=np.int64)
-        return self.best(self.similarities(np.zeros_like(terms), terms, np.array(counts), 1)[0], own, k)
-
-
-def example_terms(texts: pa.Table, vocabulary: np.ndarray) -> list[tuple]:
-    """The labelled documents ``texts`` (doc_id, text, toxic) by their terms, as ``ExampleIndex`` takes them."""
-    examples = []
-    for batch in slices(texts.to_batches(), limit=SLICE):
-        rows, terms, counts = known_terms(batch.column(1), vocabulary)
-        cuts = np.searchsorted(rows, np.arange(1, batch.num_rows))
-        examples += zip(batch.column(0).to_pylist(), np.split(terms.astype(np.int32), cuts), np.split(counts.astype(np.int32), cuts),
-                        batch.column(2).to_pylist(), strict=True)
-    return examples
-
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, neighbours: int = 15) -> DataFrame:
     """Score each document's toxicity by a vote of its nearest labelled examples.
@@ -161,36 +200,36 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
     columns are ignored. At most ``max_examples`` labelled documents are learned from, picked
     by a hash of their id; term frequencies come from all documents. Returns doc_id, score
     (0 to 1) and evidence, the (doc_id, similarity, toxic) of the examples that voted. Votes
-    count by squared similarity. A document that shares no term with any example, also one with a null
-    or empty text, gets the share of toxic ones among such examples. A document never votes on itself.
-    Without labels of both kinds, all documents get the same score.
+    count by the fourth power of similarity. A document that shares no telling term with any example, also
+    one with a null or empty text, gets the share of toxic ones among such examples. A document never votes on
+    itself. Without labels of both kinds, all documents get the same score.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     picked = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max("toxic").cast("long").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     picked = F.broadcast(stored(picked, "labelled"))
-    texts = docs.join(picked, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").toArrow()
-    texts = texts.sort_by("doc_id").combine_chunks()
-    parts = [np.unique(terms_of(x.column(1))[0]) for x in slices(texts.to_batches(), limit=SLICE)]
-    vocabulary = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *parts]))
+    examples = stored(docs.join(picked, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")), "examples")
+    context = docs.sparkSession.sparkContext
+    terms, telling = telling_terms(examples)
+    vocabulary = context.broadcast(Vocabulary(terms))
     frequency, size = document_frequencies(docs, vocabulary)
-    weights = (np.log((size + 1) / (frequency + 1)) + 1) * telling(example_terms(texts, vocabulary), len(vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((texts, vocabulary, weights))
+    weights = (np.log((size + 1) / (frequency + 1)) + 1) * telling
+    shared = context.broadcast(ExampleIndex(example_vectors(examples, vocabulary), weights))
+    kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, vocabulary, weights = shared.value
-        index = ExampleIndex(example_terms(texts, vocabulary), weights)
+        index = shared.value
         for batch in slices(batches, limit=SLICE):
             scores, evidence = [], []
-            cosines = index.similarities(*known_terms(batch.column(1), vocabulary), batch.num_rows)
-            for doc_id, row in zip(batch.column(0).to_pylist(), cosines, strict=True):
-                near = index.best(row, doc_id, neighbours)
-                votes = np.array([s * s for s, _ in near])
+            rows, terms, counts = vocabulary.value.find(batch.column(1))
+            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).tolist()
+            for doc_id, a, b in zip(batch.column(0).to_pylist(), cuts, cuts[1:], strict=False):
+                near = index.nearest(terms[a:b], counts[a:b], doc_id, neighbours) if b > a else []
+                votes = np.array([s**4 for s, _ in near])
                 toxic = index.toxic[[n for _, n in near]] if near else votes
                 scores.append(float((votes @ toxic + PRIOR_WEIGHT * index.prior) / (votes.sum() + PRIOR_WEIGHT)))
                 evidence.append([{"doc_id": int(index.ids[n]), "similarity": s, "toxic": int(index.toxic[n])} for s, n in near])
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int64())]))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, kind)],
                                   names=["doc_id", "score", "evidence"])
 

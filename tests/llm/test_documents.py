@@ -261,7 +261,7 @@ def test_toxicity_by_many_rare_words(spark):
     assert sum(held) / len(held) > 0.98
 
 
-def test_rare_and_common_terms_give_the_cosine():
+def test_all_blocks_give_the_cosine():
     draw = np.random.default_rng(3)
     examples = [(n, terms, draw.integers(1, 5, len(terms)), n % 2)
                 for n in range(200) for terms in [np.flatnonzero(draw.random(90) < np.repeat([0.5, 0.02, 0], 30))]]
@@ -269,9 +269,10 @@ def test_rare_and_common_terms_give_the_cosine():
     dense = np.zeros((200, 90))
     for n, terms, counts, _ in examples:
         dense[n, terms] = index.vector(terms, counts)
-    found = index.similarities(*(np.concatenate(x) for x in (
-        [np.full(len(e[1]), e[0]) for e in examples], [e[1] for e in examples], [e[2] for e in examples])), 200)
-    assert 0 < len(index.matrix) < 60 and np.allclose(found, dense @ dense.T, atol=1e-5)
+    for n, terms, counts, _ in examples:
+        scores = np.zeros(200)
+        index.add_scores(scores, terms, index.vector(terms, counts), np.arange(index.blocks))
+        assert np.allclose(scores, dense[index.ids] @ dense[n], atol=1e-5)
 
 
 def test_block_bounds_give_the_exact_nearest():
