@@ -40,11 +40,21 @@ AROUND_NAME = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav|navigation|navbar"
     r"|footer|comments?|respond|related|share|sharing|social|newsletter|subscribe|breadcrumbs?|popup|modal)(?=$|[\s_-])", re.I)
 
+# Names like "has-sidebar" or "comments-open" tell the state of an element, which may well hold the article.
+STATE_NAME = re.compile(r"^(?:has|no|not|with|without|is|show|hide)[_-]|[_-](?:open|closed|enabled|disabled|on|off|active|visible|hidden)$", re.I)
+
+
+def named_surroundings(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article."""
+    names = (name for value in ATTRIBUTE.findall(attributes) for name in value.strip("\"'").split())
+    return any(AROUND_NAME.search(name) and not STATE_NAME.search(name) for name in names)
+
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """(text, part) of each block in page order; part is "article", "around" or "open"."""
     blocks, words = [], []
     around = article = None  # the open element of each kind and how many of its name are open
+    by_name = False  # whether only its name says that the open element surrounds the article
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -77,15 +87,18 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if name in EMPTY:
             continue
         change = -1 if closing else 1
+        if around and by_name and name == "main" and not closing:
+            # Whatever it is called, an element that holds the main part doesn't surround it.
+            around = None
         if around:
             if name == around[0]:
                 around = (name, around[1] + change) if around[1] + change else None
             continue
         if not closing:
-            named = any(AROUND_NAME.search(x.strip("\"'")) for x in ATTRIBUTE.findall(attributes))
-            if name in AROUND and not (name == "header" and article) or named and name not in ("html", "body"):
+            tagged = name in AROUND and not (name == "header" and article)
+            if tagged or name not in ("html", "body", "main") and named_surroundings(attributes):
                 flush()
-                around = (name, 1)
+                around, by_name = (name, 1), not tagged
                 continue
         if article and name == article[0]:
             article = (name, article[1] + change) if article[1] + change else None

@@ -33,14 +33,15 @@ class TextEncoder:
 
     Byte-level BPE never joins a space to the word before it, so the ids of a text are those
     of its first word and of " " + word for each further one. That fails only where a word
-    is empty or ends in other white space; such a text is encoded as a whole.
+    is empty or ends in other white space; such a text is encoded as a whole, and so is one that
+    holds a special token of the vocabulary, which has an id of its own.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.spaced[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -65,10 +66,13 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        split = [text.split(" ") for text in texts]
+        split = [[] if any(token in text for token in self.special) else text.split(" ") for text in texts]
         self.learn(set().union(*split))
         out = []
         for text, words in zip(texts, split, strict=True):
+            if not words:
+                out.append(self.plain(text).tobytes())
+                continue
             ids = list(map(self.known.__getitem__, words))
             ids[0] = None if words[0][-1:].isspace() else self.plain(words[0]).tobytes()
             out.append(self.plain(text).tobytes() if None in ids else b"".join(ids))
@@ -76,11 +80,14 @@ class TextEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
-    """Each document's ids cut at multiples of ``capacity``, with a checksum of each piece."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    """Each document's ids cut at multiples of ``capacity``, with a checksum of each piece.
+
+    A worker keeps the encoder, with the words it knows, in the broadcast dictionary for its next tasks.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = shared.value.get("encoder") or shared.value.setdefault("encoder", TextEncoder(shared.value["tokenizer"]))
         for batch in slices(batches, limit=SLICE_BYTES):
             rows = []
             encoded = encoder.encode(batch.column(1).fill_null("").to_pylist())

@@ -227,7 +227,7 @@ def test_texts_with_odd_white_space_get_the_tokenizers_ids():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         source = file.read()
     draw, plain = random.Random(5), Tokenizer.from_str(source)
-    parts = ["a", "Bé", "1", "²", " ", "  ", "\n", "\t", " ", "　", "\x1c", "\x85", "'s", "…", "😀", "​", " x"]
+    parts = ["a", "Bé", "1", "²", " ", "  ", "\n", "\t", " ", "　", "\x1c", "\x85", "'s", "…", "😀", "​", " x", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(2000)]
     expected = [np.array(plain.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
     assert packing.TextEncoder(source).encode(texts) == expected
