@@ -4,7 +4,8 @@ Documents are compared by the cosine of TF-IDF weights over character five-grams
 by how clearly its presence tells toxic examples from others, and terms that don't tell are
 left out; plain TF-IDF would find documents on the same subject instead. The examples stand
 in an inverted index, cut into blocks. The largest weight of a term in a block bounds what any
-example there can score, so that only blocks that can hold a nearest example are read.
+example there can score, so that only blocks that can hold a nearest example are read. The few terms
+that many examples have are kept as a matrix instead, and multiplied for many documents at once.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SLICE = 1 << 18
 # which is its chi-square over the number of examples.
 TELLING = 0.001
 BLOCK = 64
+# Terms in more than this share of the examples stand in the matrix.
+COMMON = 1 / 32
 # Blocks read before the bounds of the others are compared with what was found.
 FIRST_BLOCKS = 3
 # Weight of the score of documents without a known term, as if it came from that many sure neighbours.
@@ -144,6 +147,13 @@ class ExampleIndex:
         terms = np.concatenate([np.empty(0, dtype=np.int64), *(np.asarray(examples[n][1], dtype=np.int64) for n in order)])
         owners = np.repeat(np.arange(len(order)), [len(examples[n][1]) for n in order])
         values = np.concatenate([np.empty(0), *(vectors[n] for n in order)]).astype(np.float32)
+        common = np.bincount(terms, minlength=len(weights)) > COMMON * len(examples)
+        # The row of each common term in the matrix; -1 for others.
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((int(common.sum()), self.blocks * BLOCK), dtype=np.float32)
+        dense = common[terms]
+        self.matrix[self.place[terms[dense]], owners[dense]] = values[dense]
+        terms, owners, values = terms[~dense], owners[~dense], values[~dense]
         cells = terms * self.blocks + owners // BLOCK
         by_cell = np.argsort(cells, kind="stable")
         self.owners, self.values = owners[by_cell].astype(np.int32), values[by_cell]
@@ -160,37 +170,51 @@ class ExampleIndex:
         weights = (1 + np.log(counts)) * self.weights[terms] if len(terms) else np.empty(0)
         return weights / max(np.sqrt(weights @ weights), 1e-300)
 
-    def add_scores(self, scores: np.ndarray, terms: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> None:
-        """Add the cosines of the examples in ``blocks`` with a document."""
+    def listed_scores(self, terms: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """What the listed terms of a document give the examples in ``blocks``, one row a block."""
         cells = (terms[:, None] * self.blocks + blocks).ravel()
         starts = self.cuts[cells]
         lengths = self.cuts[cells + 1] - starts
         some = np.flatnonzero(lengths)
         starts, lengths = starts[some], lengths[some]
         at = np.repeat(starts - np.cumsum(lengths, dtype=np.int32) + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)
-        weights = np.repeat(values.astype(np.float32)[some // len(blocks)], lengths) * self.values[at]
-        scores += np.bincount(self.owners[at], weights, minlength=len(scores))
-
-    def nearest(self, terms, counts, own: int | None, k: int) -> list[tuple[float, int]]:
-        """The (cosine, number) of the ``k`` examples nearest to a document, without the one named ``own``."""
-        terms = np.asarray(terms, dtype=np.int64)
-        scores, values, own = np.zeros(len(self.ids)), self.vector(terms, np.asarray(counts)), self.row_of.get(own)
-        bounds = values @ self.peaks[terms]
+        place = np.repeat(some % len(blocks) * BLOCK, lengths) + self.owners[at] % BLOCK
+        weights = np.repeat(values[some // len(blocks)], lengths) * self.values[at]
+        return np.bincount(place, weights, minlength=len(blocks) * BLOCK).reshape(-1, BLOCK)
+
+    def best(self, scores: np.ndarray, terms: np.ndarray, values: np.ndarray, own: int, k: int) -> list[tuple[float, int]]:
+        """The ``k`` best examples, given what the common terms of a document score, and its other terms."""
+        scores = scores.reshape(-1, BLOCK)
+        bounds = scores.max(axis=1) + values @ self.peaks[terms]
         order = np.argsort(-bounds)
-        self.add_scores(scores, terms, values, order[:FIRST_BLOCKS])
-        if own is not None:
-            scores[own] = 0
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-5)]
-        if len(rest):
-            self.add_scores(scores, terms, values, rest)
-            if own is not None:
-                scores[own] = 0
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-        found = np.flatnonzero((scores >= least) & (scores > 0))
-        found = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return list(zip(scores[found].tolist(), found.tolist(), strict=True))
+        numbers, found, least = np.empty(0, dtype=np.int64), np.empty(0), 0.0
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least - 1e-5)]
+            if len(blocks):
+                numbers = np.append(numbers, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel())
+                found = np.append(found, scores[blocks] + self.listed_scores(terms, values, blocks))
+                found[numbers == own] = 0
+                least = np.partition(found, -k)[-k] if len(found) > k else 0.0
+        near = np.flatnonzero((found >= least) & (found > 0))
+        near = near[np.lexsort((self.ids[numbers[near]], -found[near]))][:k]
+        return list(zip(found[near].tolist(), numbers[near].tolist(), strict=True))
+
+    def nearest(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, own: list[int | None], k: int) -> list[list[tuple[float, int]]]:
+        """The (cosine, number) of the ``k`` examples nearest to each document, without the one of its own name.
+
+        The documents' terms come one after the other, with the number of their document in ``rows``.
+        """
+        cuts = np.searchsorted(rows, np.arange(len(own) + 1)).tolist()
+        values = np.concatenate([np.empty(0), *(self.vector(terms[a:b], counts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))])
+        values = values.astype(np.float32)
+        place = self.place[terms]
+        common = np.zeros((len(own), len(self.matrix)), dtype=np.float32)
+        common[rows[place >= 0], place[place >= 0]] = values[place >= 0]
+        scores, out = common @ self.matrix, []
+        for n, (doc_id, a, b) in enumerate(zip(own, cuts, cuts[1:], strict=False)):
+            rare = np.flatnonzero(place[a:b] < 0) + a
+            out.append(self.best(scores[n], terms[rare], values[rare], self.row_of.get(doc_id, -1), k) if b > a else [])
+        return out
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, neighbours: int = 15) -> DataFrame:
@@ -222,10 +246,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 8000
         index = shared.value
         for batch in slices(batches, limit=SLICE):
             scores, evidence = [], []
-            rows, terms, counts = vocabulary.value.find(batch.column(1))
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).tolist()
-            for doc_id, a, b in zip(batch.column(0).to_pylist(), cuts, cuts[1:], strict=False):
-                near = index.nearest(terms[a:b], counts[a:b], doc_id, neighbours) if b > a else []
+            for near in index.nearest(*vocabulary.value.find(batch.column(1)), batch.column(0).to_pylist(), neighbours):
                 votes = np.array([s**4 for s, _ in near])
                 toxic = index.toxic[[n for _, n in near]] if near else votes
                 scores.append(float((votes @ toxic + PRIOR_WEIGHT * index.prior) / (votes.sum() + PRIOR_WEIGHT)))

@@ -261,34 +261,23 @@ def test_toxicity_by_many_rare_words(spark):
     assert sum(held) / len(held) > 0.98
 
 
-def test_all_blocks_give_the_cosine():
-    draw = np.random.default_rng(3)
-    examples = [(n, terms, draw.integers(1, 5, len(terms)), n % 2)
-                for n in range(200) for terms in [np.flatnonzero(draw.random(90) < np.repeat([0.5, 0.02, 0], 30))]]
-    index = toxicity.ExampleIndex(examples, draw.random(90))
-    dense = np.zeros((200, 90))
-    for n, terms, counts, _ in examples:
-        dense[n, terms] = index.vector(terms, counts)
-    for n, terms, counts, _ in examples:
-        scores = np.zeros(200)
-        index.add_scores(scores, terms, index.vector(terms, counts), np.arange(index.blocks))
-        assert np.allclose(scores, dense[index.ids] @ dense[n], atol=1e-5)
-
-
-def test_block_bounds_give_the_exact_nearest():
+@pytest.mark.parametrize("common", [0.02, 0.3, 1])
+def test_block_bounds_give_the_exact_nearest(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
     draw = np.random.default_rng(2)
-    examples = [(n, terms.tolist(), draw.integers(1, 5, len(terms)).tolist(), n % 2)
-                for n in range(300) for terms in [np.flatnonzero(draw.random(30) < 0.2)]]
-    index = toxicity.ExampleIndex(examples, draw.random(30) + 1)
-    dense = np.zeros((300, 30))
+    examples = [(n, terms, draw.integers(1, 5, len(terms)), n % 2)
+                for n in range(300) for terms in [np.flatnonzero(draw.random(90) < np.repeat([0.5, 0.04, 0], 30))]]
+    index = toxicity.ExampleIndex(examples, draw.random(90) + 1)
+    dense = np.zeros((300, 90))
     for n, terms, counts, _ in examples:
         dense[n, terms] = index.vector(terms, counts)
-    for n in range(0, 300, 17):
+    found = index.nearest(*(np.concatenate(x) for x in (
+        [np.full(len(e[1]), e[0]) for e in examples], [e[1] for e in examples], [e[2] for e in examples])), list(range(300)), 10)
+    for n, near in enumerate(found):
         scores = dense @ dense[n]
         scores[n] = 0
-        expected = [k for k in np.lexsort([np.arange(300), -scores.round(12)])[:10] if scores[k] > 0]
-        found = index.nearest(examples[n][1], examples[n][2], n, 10) if examples[n][1] else []
-        assert np.allclose([s for s, _ in found], scores[expected])
+        assert np.allclose([s for s, _ in near], np.sort(scores)[::-1][:10], atol=1e-5)
+        assert np.allclose(scores[index.ids[[k for _, k in near]]], [s for s, _ in near], atol=1e-5)
 
 
 def test_empty_tables(spark):
