@@ -115,8 +115,8 @@ def test_line_dedup_keeps_one_line_of_each_group(spark):
             if line.strip():
                 first.setdefault(line, doc_id)
     lines = sorted(first)
-    shingles = {x: {x.lower()[k:k + 8] for k in range(len(x) - 7)} for x in lines}
-    group = components(lines, lambda a, b: 100 * len(shingles[a] & shingles[b]) >= 85 * max(1, len(shingles[a] | shingles[b])))
+    shingles = {x: {x.lower()[k:k + 5] for k in range(len(x) - 4)} for x in lines}
+    group = components(lines, lambda a, b: 100 * len(shingles[a] & shingles[b]) >= 80 * max(1, len(shingles[a] | shingles[b])))
     keeper = {}
     for line in lines:
         keeper[group[line]] = min(keeper.get(group[line], 10**9), first[line])
@@ -133,7 +133,9 @@ def test_line_dedup_keeps_one_line_of_each_group(spark):
     assert all((r.root, r.key, r.items) == ("x", "y", "z") for r in found)
 
 
-def test_line_dedup_follows_a_chain_of_similar_lines(spark):
+@pytest.mark.parametrize("part_lines", [2048, 5])
+def test_line_dedup_follows_a_chain_of_similar_lines(spark, monkeypatch, part_lines):
+    monkeypatch.setattr(line_dedup, "PART_LINES", part_lines)
     draw = random.Random(4)
     words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(300)]
     chain = [" ".join(words[2 * k:2 * k + 60]) for k in range(100)]
@@ -142,6 +144,16 @@ def test_line_dedup_follows_a_chain_of_similar_lines(spark):
     assert {doc_id for doc_id, text in found.items() if text} == {0, 200}
 
 
+def test_line_dedup_sees_one_changed_character_and_replaces_its_own_columns(spark):
+    line = "Please read the notice on the door before you come inside."
+    docs = spark.createDataFrame([(1, line, "x"), (2, line.replace("door", "doer"), "y"), (2, "another text", "z"),
+                                  (3, "Quite a different line.", None)], "doc_id long, text string, n_lines string")
+    found = line_dedup.without_repeated_lines(docs)
+    assert found.columns == ["doc_id", "text", "n_lines", "n_removed"]
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found.collect()) == [
+        (1, line, 0), (2, "", 1), (2, "another text", 0), (3, "Quite a different line.", 0)]
+
+
 @pytest.mark.parametrize("bucket_rows", [8192, 2])
 def test_repeated_windows_are_cut(docs, rows, bucket_rows):
     window, first, expected = 20, {}, {}
