@@ -144,15 +144,19 @@ def joining_links(tiles: np.ndarray, lines: np.ndarray, roots: np.ndarray, sides
     ends = np.searchsorted(tiles, tiles, side="right")
     for i, end in enumerate(ends):
         rest = slice(i + 1, end)
-        apart = (groups[rest] != groups[i]) & ((sides[rest] != sides[i]) | (sides[i] < 0))
-        if not apart.any():
+        apart = i + 1 + np.flatnonzero((groups[rest] != groups[i]) & ((sides[rest] != sides[i]) | (sides[i] < 0)))
+        sizes = counts[apart]
+        near = 100 * np.minimum(sizes, counts[i]) >= percent * np.maximum(sizes, counts[i])
+        apart, sizes = apart[near], sizes[near]
+        if not len(apart):
             continue
         own = codes[starts[i]:starts[i] + counts[i]]
         marked[own] = True
-        stop = starts[end - 1] + counts[end - 1]
-        common = np.add.reduceat(marked[codes[starts[i + 1]:stop]], starts[rest] - starts[i + 1], dtype=np.int64)
+        begins = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) + np.repeat(starts[apart] - begins, sizes)
+        common = np.add.reduceat(marked[codes[place]], begins, dtype=np.int64)
         marked[own] = False
-        similar = i + 1 + np.flatnonzero(apart & (100 * common >= percent * (counts[rest] + counts[i] - common)))
+        similar = apart[100 * common >= percent * (sizes + counts[i] - common)]
         if len(similar):
             met, first = np.unique(groups[similar], return_index=True)
             yield np.full(len(met), lines[i]), lines[similar[first]]
