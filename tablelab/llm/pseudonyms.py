@@ -84,6 +84,17 @@ def after(value: Column, prefix: str, use) -> Column:
     return F.concat(F.regexp_extract(value, f"^(?:{prefix})", 0), use(F.regexp_replace(value, f"^(?:{prefix})", "")))
 
 
+def without_separators(value: Column, use) -> Column:
+    """``use`` on the letters and digits of the value; what stands between them returns to its place."""
+
+    def put_back(new: Column) -> Column:
+        place = lambda i: F.length(F.regexp_replace(F.left(value, i + 1), "[^A-Za-z0-9]", ""))
+        return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+            F.regexp_like(c, F.lit("[A-Za-z0-9]")), F.substring(new, place(i), F.lit(1))).otherwise(c)), "")
+
+    return with_value(use(F.regexp_replace(value, "[^A-Za-z0-9]", "")), put_back)
+
+
 def check_digit(number: Column) -> Column:
     """The Luhn check digit of a number without its own."""
     digits = F.reverse(F.split(F.regexp_replace(number, r"\D", ""), ""))
@@ -148,10 +159,11 @@ def pseudonym(value: Column, key: str) -> Column:
         "ip": F.array_join(feistel(address, F.array(*[F.lit(256).cast("long")] * 4), key).cast("array<string>"), "."),
         "date": date_pseudonym(value, key),
         "ssn": permuted_text(value, key, DIGITS),
-        "bank": bank_pseudonym(value, key),
-        "card": card_pseudonym(value, key),
+        "bank": without_separators(value, lambda v: bank_pseudonym(v, key)),
+        "card": without_separators(value, lambda v: card_pseudonym(v, key)),
         # Area and exchange codes never start with 0 or 1, so these two only trade places.
-        "phone": after(value, r"\+\d{1,3}[ .-]|\+", lambda v: permuted_text(v, key, "01", "23456789")),
+        "phone": after(value, r"\+\d{1,3}[ .-]|\+", lambda number: without_separators(
+            number, lambda v: permuted_text(v, key, "01", "23456789"))),
         "key": after(value, "AKIA|ASIA", lambda v: permuted_text(v, key, UPPER + DIGITS)),
         "hex": permuted_text(value, key, HEX),
     }
@@ -167,10 +179,12 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     Nothing but the values found changes, and each keeps its length or format: card and bank
     numbers stay valid, and those with wrong check digits are none; dates stay dates, and the domain of a mail address, the country code
     of a phone number and the kind of an access key stay as they are. The same ``key`` gives the
-    same pseudonyms in every run. A null text stays null with 0 replaced; rows are independent
+    same pseudonyms in every run, and so does the same number with other separators. An input column
+    named n_replaced is replaced. A null text stays null with 0 replaced; rows are independent
     of each other, so repeated rows, and any other columns, come back as they are.
     """
     found, pieces = F.regexp_extract_all("text", F.lit(ANY_KIND), F.lit(0)), F.split("text", ANY_KIND, -1)
+    docs = docs.drop("n_replaced")
     columns = docs.columns
     state = docs.select(*columns, F.transform(found, lambda v: F.struct(v.alias("all"), valid_part(v).alias("valid"))).alias("__found"))
 

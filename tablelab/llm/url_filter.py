@@ -43,7 +43,7 @@ def active_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     ``captures`` has page_id, url and fetched_at; ``entries`` is as ``validity_intervals`` takes it;
     other columns are ignored. Returns page_id, url, fetched_at, lists (sorted, without repeats) and
-    blocked. An entry counts from the moment it is added until just before it is removed.
+    blocked. An entry counts from the moment it is added until just before it is removed, or for good.
     Captures without a host or time match nothing. Intervals and captures meet by domain
     and period, so that a long history of one domain isn't compared with all its captures.
     """
@@ -52,7 +52,8 @@ def active_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     asked = (captures.select("page_id", F.col("fetched_at").cast("timestamp").alias("at"), period.alias("period"),
                              F.explode(domains_of(host_of(F.col("url")))).alias("domain"))
              .where("at is not null"))
-    newest = F.greatest(F.coalesce("until", F.current_timestamp()), "since")
+    latest = captures.agg(F.max(F.col("fetched_at").cast("timestamp"))).scalar()
+    newest = F.greatest(F.coalesce("until", latest), "since")
     periods = F.sequence(*(F.floor(F.unix_date(x.cast("date")) / PERIOD_DAYS) for x in (F.col("since"), newest)))
     intervals = validity_intervals(entries).withColumn("period", F.explode(periods))
     found = (asked.join(intervals, ["domain", "period"]).where("since <= at and (until is null or at < until)")
