@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablelab.llm.fm_index import FMIndex
 from tablelab.llm.graph import read_table
@@ -110,7 +111,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
     without words is never found; an item without an id adds spans but no id.
     """
     blocks = broadcast_blocks(docs, benchmark, size)
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    id_type = benchmark.schema["item_id"].dataType
+    item_type = to_arrow_type(id_type)
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,13 +122,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
             for a, b in zip(words.rows[:-1], words.rows[1:], strict=True):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[a:b], [False]])))
                 spans.append([{"start": x, "stop": y} for x, y in edges.reshape(-1, 2).tolist()])
-            item_type = pa.string() if id_type == "string" else pa.int64()
             yield pa.record_batch([batch.column(0), pa.array(np.diff(words.rows)), pa.array(spans, spans_type),
                                    pa.array(items, pa.list_(item_type))],
                                   names=["doc_id", "n_words", "spans", "item_ids"])
 
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, "
-              f"spans array<struct<start:long,stop:long>>, item_ids array<{id_type}>")
+              f"spans array<struct<start:long,stop:long>>, item_ids array<{id_type.simpleString()}>")
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 

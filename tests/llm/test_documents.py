@@ -92,6 +92,14 @@ def test_ngram_components(docs, rows, size, percent):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def test_benchmark_items_keep_the_type_of_their_ids(spark):
+    docs = spark.createDataFrame([(1, "so one two three it is"), (2, "other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "one two three")], "item_id int, text string")
+    found = decontaminate.benchmark_hits(docs, items)
+    assert found.schema["item_ids"].dataType.simpleString() == "array<int>"
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {1: [7], 2: []}
+
+
 def test_tiles_find_links_that_no_pivot_shows():
     base = np.arange(100, dtype=np.uint64) * np.uint64(7919)
     sets = [np.sort(mix(np.concatenate([base[k:], base[:k] + np.uint64(1)]))) for k in (0, 4, 8, 60)]
