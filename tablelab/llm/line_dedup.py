@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tablelab.llm.graph import IdFilter, connected_components, read_table, stored
 from tablelab.llm.groups import joined, sorted_groups
-from tablelab.llm.scan import mix, signed, slices
+from tablelab.llm.scan import distinct, mix, signed, slices
 
 SHINGLE = 5
 # At a similarity of 0.8, ten bands of five minhashes propose a pair with a probability of 0.98 or more.
@@ -136,7 +136,7 @@ def joining_links(tiles: np.ndarray, lines: np.ndarray, roots: np.ndarray, sides
     hashes, owner = shingles_of_lines(texts)
     codes = np.unique(hashes, return_inverse=True)[1]
     width = int(codes.max()) + 1
-    owner, codes = np.divmod(np.unique(owner * width + codes), width)
+    owner, codes = np.divmod(distinct(owner * width + codes), width)
     counts = np.bincount(owner, minlength=len(texts))
     starts = np.cumsum(counts) - counts
     groups = np.unique(roots, return_inverse=True)[1]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.graph import IdFilter, connected_components, read_table, stored
 from tablelab.llm.groups import sorted_groups
-from tablelab.llm.scan import SPACED_LOWER, Words, grams, mix, signed, slices
+from tablelab.llm.scan import SPACED_LOWER, Words, distinct, grams, mix, signed, slices
 
 ROWS_PER_BAND, MISSED = 4, 1e-7
 TILE_ROWS = 1024
@@ -39,7 +39,7 @@ def gram_sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
         if stop == start:
             yield np.empty(0, dtype=np.uint64)
         else:
-            yield np.unique(grams(hashes[start:stop], min(size, stop - start)))
+            yield distinct(grams(hashes[start:stop], min(size, stop - start)))
 
 
 def band_multipliers(percent: int) -> np.ndarray:

@@ -122,3 +122,9 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
 def signed(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's signed long."""
     return values.view(np.int64)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for hashes, sorting is several times faster than numpy's own ``unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
