@@ -2,11 +2,13 @@
 
 Markup tells the article and much of what surrounds it. What it doesn't tell is decided per
 host: the words outside of articles are laid end to end, a suffix array finds long runs that
-occur on two pages or more, and unmarked blocks that such runs cover are boilerplate.
+occur on two pages or more, and unmarked blocks that such runs cover are boilerplate. Blocks
+too short for a run are boilerplate if most pages of the host have them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from tablelab.llm.fm_index import suffix_array
 from tablelab.llm.graph import IdFilter, read_table, stored
 from tablelab.llm.groups import sorted_groups
-from tablelab.llm.scan import slices
+from tablelab.llm.scan import grams, signed, slices
 
 RUN_WORDS = 6
+# A host of more pages is cut into parts; runs that repeat only between parts are found by their hashes.
 HOST_PAGES = 2000
+# A block of fewer words than a run is boilerplate on this many pages, if they are half of the host's.
+SHORT_BLOCK_PAGES = 3
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^"'>])*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -130,6 +135,51 @@ def repeated_words(pages: np.ndarray, words: np.ndarray, run: int) -> np.ndarray
     return np.cumsum(change)[:len(words)] > 0
 
 
+def runs_by_block(words: np.ndarray, ends: np.ndarray, owner: np.ndarray, covered: np.ndarray,
+                  vocabulary: list[str]) -> tuple[list[np.ndarray], ...]:
+    """For each block: its uncovered words, where runs with such words start, their hashes, and the runs first met in it.
+
+    ``words`` holds places in ``vocabulary``, and anything at the ``ends`` of blocks; ``owner`` is each word's block.
+    """
+    digests = b"".join(hashlib.blake2b(word.encode(), digest_size=8).digest() for word in vocabulary)
+    hashes = np.frombuffer(digests, dtype=np.uint64)[np.where(ends, 0, words)]
+    runs = signed(grams(hashes, RUN_WORDS))
+    after = np.append(0, np.cumsum(ends)), np.append(0, np.cumsum(~covered))
+    inside, new = (count[RUN_WORDS:] - count[:-RUN_WORDS] for count in after)
+    starts = np.flatnonzero(inside == 0)
+    first = np.sort(starts[np.unique(runs[starts], return_index=True)[1]])
+    starts = starts[new[starts] > 0]
+    begins = np.flatnonzero(np.diff(owner, prepend=-1))
+
+    def split(at: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.searchsorted(at, begins[1:]))
+
+    gaps = np.flatnonzero(~covered)
+    return (split(gaps, gaps - begins[owner[gaps]]), split(starts, starts - begins[owner[starts]]),
+            split(starts, runs[starts]), split(first, runs[first]))
+
+
+def repeated_between_parts(found: DataFrame) -> DataFrame:
+    """The blocks (page_id, block) of ``found`` whose gaps are covered by runs that other parts of the host have too."""
+    shared = (found.select("host", F.explode("firsts").alias("run")).groupBy("host", "run")
+              .agg(F.count("*").alias("parts")).where("parts > 1").select("host", "run"))
+    open_blocks = found.where("size(gaps) > 0")
+    met = (open_blocks.select("host", "page_id", "block", F.inline(F.arrays_zip(F.col("starts").alias("start"), F.col("runs").alias("run"))))
+           .join(shared, ["host", "run"]).groupBy("page_id", "block").agg(F.collect_list("start").alias("met")))
+    covered = F.flatten(F.transform("met", lambda start: F.sequence(start, start + RUN_WORDS - 1)))
+    return (open_blocks.select("page_id", "block", "gaps").join(met, ["page_id", "block"])
+            .where(F.size(F.array_except("gaps", covered)) == 0).select("page_id", "block"))
+
+
+def short_boilerplate(rows: DataFrame) -> DataFrame:
+    """The unmarked blocks (page_id, block) of fewer words than a run that at least half of the host's pages have."""
+    short = rows.where(F.size(F.split("text", " ")) < RUN_WORDS)
+    known = rows.select("host", "page_id").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    common = (short.select("host", "text", "page_id").distinct().groupBy("host", "text").agg(F.count("*").alias("having"))
+              .where(F.col("having") >= SHORT_BLOCK_PAGES).join(known, "host").where("2 * having >= pages").select("host", "text"))
+    return short.where("unsure").join(common, ["host", "text"]).select("page_id", "block")
+
+
 def host_boilerplate(pages: DataFrame) -> DataFrame:
     """Per page without a marked article, the numbers of its unmarked blocks that its host repeats."""
 
@@ -162,20 +212,35 @@ def host_boilerplate(pages: DataFrame) -> DataFrame:
             words[ends] = len(number) + np.arange(ends.sum())
             covered = repeated_words(np.unique(np.array(page_ids), return_inverse=True)[1][owner], words, RUN_WORDS) | ends
             whole = np.logical_and.reduceat(covered, np.flatnonzero(np.diff(owner, prepend=-1)))
-            found = [(page_ids[k], blocks[k]) for k in np.flatnonzero(whole) if unsure[k] and len(texts[k].split()) >= RUN_WORDS]
+            long = [unsure[k] and len(text.split()) >= RUN_WORDS for k, text in enumerate(texts)]
+            host = group.column(0)[0].as_py()
+            found = [(host, page_ids[k], blocks[k], [], [], [], []) for k in np.flatnonzero(whole) if long[k]]
+            if group.column(6)[0].as_py() and len(words) > RUN_WORDS:
+                found = []
+                for k, (gaps, starts, runs, firsts) in enumerate(zip(*runs_by_block(words, ends, owner, covered, list(number)), strict=True)):
+                    if long[k]:
+                        found.append((host, page_ids[k], blocks[k], gaps, starts, runs, firsts))
+                    elif len(firsts):
+                        found.append((host, page_ids[k], blocks[k], None, None, None, firsts))
             if found:
-                yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)], names=["page_id", "block"])
+                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), kinds, strict=True)], names=names)
 
+    names = ["host", "page_id", "block", "gaps", "starts", "runs", "firsts"]
+    kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 4]
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = stored(pages.select("page_id", "html", host.alias("host"))
                   .mapInArrow(surroundings, "host string, page_id long, block long, unsure boolean, text string"), "surroundings")
     parts = rows.groupBy("host").agg(F.ceil(F.approx_count_distinct("page_id") / HOST_PAGES).alias("parts"),
                                      F.max("unsure").alias("any")).where("any").drop("any")
-    return (rows.join(parts, "host").withColumn("part", F.expr("pmod(xxhash64(page_id), parts)"))
-            .select("host", "part", "page_id", "block", "unsure", "text")
-            .repartition("host", "part").sortWithinPartitions("host", "part", "page_id", "block")
-            .mapInArrow(repeated, "page_id long, block long")
-            .groupBy("page_id").agg(F.collect_set("block").alias("drop")))
+    rows = rows.join(parts, "host")
+    found = stored(rows.select("host", F.expr("pmod(xxhash64(page_id), parts)").alias("part"), "page_id", "block", "unsure", "text",
+                               (F.col("parts") > 1).alias("divided"))
+                   .repartition("host", "part").sortWithinPartitions("host", "part", "page_id", "block")
+                   .mapInArrow(repeated, "host string, page_id long, block long, gaps array<long>, starts array<long>, "
+                                         "runs array<long>, firsts array<long>"), "host-runs")
+    drop = (found.where("size(gaps) = 0").select("page_id", "block")
+            .union(repeated_between_parts(found)).union(short_boilerplate(rows)))
+    return drop.groupBy("page_id").agg(F.collect_set("block").alias("drop"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -186,7 +251,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     it is all that is neither marked as surroundings nor repeated on other pages of the host.
     White space in a block becomes one space, and two line feeds join the blocks. A null, empty
     or textless page has an empty text. Pages without an id take no part in finding repeats.
-    Hosts with many pages are compared in parts of about ``HOST_PAGES`` pages.
+    An unmarked block of fewer than six words counts as repeated if at least three pages, and half of the host's, have it.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("html", F.lit("")).alias("html"), "url")
     dropped = stored(host_boilerplate(pages.where("page_id is not null")), "host-boilerplate")
