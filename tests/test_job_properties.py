@@ -4,7 +4,10 @@ Each is checked against an exact round trip, a brute-force count or held-out
 error, on the small tables.
 """
 
+import glob
 import math
+import os
+import time
 
 import pytest
 from pyspark.ml.recommendation import ALSModel
@@ -196,6 +199,23 @@ def test_als_factors_shape_and_fit(spark, als_dir):
     assert fitted < _mean_baseline_mse(spark, als_dir, "train")
 
 
+def _shuffles_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {os.path.basename(path).split("_")[1] for folder in folders for path in glob.glob(f"{folder.getPath()}/*/shuffle_*.data")}
+
+
+def test_als_leaves_no_shuffle_files_of_earlier_iterations(spark):
+    ratings = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(30) for m in range(10)], "user_id long, movie_id long, rating double")
+    before = _shuffles_on_disk(spark)
+    model = fz.fit_als(ratings, fz.AlsSetting(rank=2, reg=0.1, iterations=10))
+    deadline = time.time() + 20
+    # Those of the blocks of ratings and of the last iteration may stay; Spark removes the others in the background.
+    while len(_shuffles_on_disk(spark) - before) > 6 and time.time() < deadline:
+        time.sleep(0.2)
+    assert len(_shuffles_on_disk(spark) - before) <= 6
+    assert model.rank == 2
+
+
 def test_als_test_error_beats_mean_rating(spark, als_dir):
     scored = als_jobs.als_predict_test(spark, als_dir)
     mse = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
