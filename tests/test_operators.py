@@ -10,6 +10,7 @@ from tablelab.functions.distributions import chi2_sf
 from tablelab.functions.parsing import strip_ascii
 from tablelab.operators import aggregates as agg
 from tablelab.operators import relational, sampling, skew, windows
+from tablelab.operators import neighborhood as nb
 from tablelab.operators.neighborhood import corating_pairs, first_unseen
 from tablelab.sources import catalogue as cat
 from tablelab.sources import rating_files as rf
@@ -167,3 +168,28 @@ def test_first_unseen_fills_lists_from_an_order(spark):
     seen = spark.createDataFrame([(1, 100), (1, 98), (1, 98), (1, 1), *((2, 100 - n) for n in range(7))], "user_id long, movie_id long")
     found = sorted(map(tuple, first_unseen(users, seen, order, 3).collect()))
     assert found == [(1, 96, 3), (1, 97, 2), (1, 99, 1), (2, 93, 1), (3, 98, 3), (3, 99, 2), (3, 100, 1)]
+
+
+def test_nearest_neighbours_are_exact_without_forming_all_pairs(spark, monkeypatch):
+    draw = random.Random(5)
+    rated = {(user, min(29, int(draw.expovariate(0.15)))): float(draw.randint(1, 5)) for user in range(400) for _ in range(draw.randint(1, 6))}
+    profile = spark.createDataFrame([(*pair, x) for pair, x in rated.items()], "user_id long, movie_id long, rating double").cache()
+    formed, between = [], nb.similarities_between
+
+    def counted(*args):
+        found = between(*args)
+        formed.append(found.count())
+        return found
+
+    monkeypatch.setattr(nb, "similarities_between", counted)
+    for entity, via in (("user_id", "movie_id"), ("movie_id", "user_id")):
+        sims = nb.both_directions(nb.cosine_similarity(profile, entity, via), f"{entity}_a", f"{entity}_b", entity)
+        every = {(r[entity], r.rank): (r.neighbor_id, pytest.approx(r.sim)) for r in nb.rank_neighbors(sims, entity, k=3).collect()}
+        formed.clear()
+        found = nb.top_neighbors(profile, profile, entity, via, 3, first_rows=20).collect()
+        assert {(r[entity], r.rank): (r.neighbor_id, r.sim) for r in found} == every
+        assert len(formed) > 1 and (entity == "movie_id" or sum(formed) < sims.count() / 2)
+    # A rating that isn't a number makes similarities that rank before 1, so that no search may end early.
+    odd = profile.unionByName(spark.createDataFrame([(399, 40, math.nan), (0, 40, 2.0)], profile.schema))
+    first = nb.top_neighbors(odd, spark.createDataFrame([(0,)], "user_id long"), "user_id", "movie_id", 1, first_rows=20).first()
+    assert first.neighbor_id == 399 and math.isnan(first.sim)
