@@ -242,12 +242,11 @@ GROUP BY 1, 2"""
 def item_top_neighbors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most similar movies of each movie by cosine, ranked; the input of item-based scores.
 
-    The ranking keeps a partial top-k per task before the shuffle, so a
-    movie's long neighbour list never travels whole.
+    A movie's search ends once ``k`` movies are found that no other can precede, so
+    most pairs of movies are never compared.
     """
-    sims = nb.cosine_similarity(stored_profile(spark, base_dir), "movie_id", "user_id")
-    directed = nb.both_directions(sims, "movie_id_a", "movie_id_b", "movie_id")
-    return nb.rank_neighbors(directed, "movie_id", k=k).select(
+    ratings = stored_profile(spark, base_dir)
+    return nb.top_neighbors(ratings, ratings, "movie_id", "user_id", k).select(
         "movie_id", "neighbor_id", "sim", F.col("rank").cast("int").alias("rank"))
 
 
