@@ -96,7 +96,7 @@ def smallest_draws(rows: pa.Table, k: int) -> pa.Table:
     total = np.zeros(len(groups), dtype=np.int64)
     total[starts] = np.add.reduceat(sizes[order], starts)
     kept = np.arange(len(groups)) - np.repeat(starts, np.diff(np.append(starts, len(groups)))) < k
-    return pa.table([groups[kept], members[order][kept], draws[order][kept], total[kept]], names=rows.column_names)
+    return pa.table([groups[kept], members[order][kept], draws[order][kept], total[kept]], schema=rows.schema)
 
 
 def panel_per_group(df: DataFrame, group: str, member: str, k: int, seed: int) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,15 @@ def test_panels_are_full_and_fair(spark, monkeypatch):
     assert len(drawn) == 30 and max(drawn.values()) <= 20
 
 
+def test_a_partial_panel_can_be_joined_with_further_rows():
+    schema = pa.schema([pa.field(name, pa.int64(), name != "size") for name in ("movie_id", "user_id", "_draw", "size")])
+    rows = pa.table([[1, 1, 1], [7, 8, 9], [3, 1, 2], [1, 1, 1]], schema=schema)
+    more = pa.table([[1, 2], [5, 5], [0, 4], [1, 1]], schema=schema)
+    panel = sampling.smallest_draws(pa.concat_tables([sampling.smallest_draws(rows, 2), more]), 2)
+    assert panel.to_pylist() == [{"movie_id": 1, "user_id": 5, "_draw": 0, "size": 4}, {"movie_id": 1, "user_id": 8, "_draw": 1, "size": 0},
+                                 {"movie_id": 2, "user_id": 5, "_draw": 4, "size": 1}]
+
+
 def test_bootstrap_errors_lie_near_theory(spark):
     draw = np.random.default_rng(4)
     rows = [(m, float(x)) for m, n in ((1, 10), (2, 100), (3, 5000)) for x in draw.choice([1.0, 2.5, 4.0, 5.0], n)]
