@@ -63,11 +63,13 @@ def keywords(docs: DataFrame, k: int = 10) -> DataFrame:
     that have it and N all documents. Weights are compared after rounding to 9 decimals; ties go
     to the word that sorts first. Documents without words give no rows but count for N.
     """
-    tf = (docs.select("path", F.explode(whitespace_tokens(F.col("content"))).alias("word"))
-          .groupBy("path", "word").agg(F.count(F.lit(1)).alias("tf")))
-    tf = write_and_reload(docs.sparkSession, tf, "document_terms")
+    # Documents without words stay as a row without a word, so that the documents are read only once.
+    terms = (docs.select("path", F.explode_outer(whitespace_tokens(F.col("content"))).alias("word"))
+             .groupBy("path", "word").agg(F.count(F.lit(1)).alias("tf")))
+    terms = write_and_reload(docs.sparkSession, terms, "document_terms")
+    n, tf = terms.select("path").distinct().count(), terms.where("word is not null")
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    weighted = tf.join(df, "word").withColumn("weight", F.col("tf") * F.log(F.lit(float(docs.count())) / F.col("df")))
+    weighted = tf.join(df, "word").withColumn("weight", F.col("tf") * F.log(F.lit(float(n)) / F.col("df")))
     top = top_k_per_group(weighted, ["path"], [F.round("weight", 9).desc(), F.asc("word")], k)
     return top.select("path", F.col("rank").cast("int").alias("rank"), "word", "tf", "df", "weight")
 

@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import pytest
+
 from tablelab.plans import file_jobs
 from tablelab.plans.text_jobs import space_token_counts
 from tablelab.sources.catalogue import catalogue
@@ -82,3 +84,17 @@ def test_weekly_chart_counts_each_rater_once_and_starts_on_monday(spark):
     movies = spark.createDataFrame([(7, "Seven")], "movie_id long, title string")
     found = sorted(map(tuple, file_jobs.weekly_chart(ratings, movies, k=2).collect()))
     assert found == [(-259_200, 1, 7, "Seven", 1), (monday - 604_800, 1, 9, None, 1), (monday, 1, 7, "Seven", 2), (monday, 2, 8, None, 1)]
+
+
+def test_keywords_read_documents_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([("a", "x y x"), ("b", "y"), ("c", ""), ("d", None)], "path string, content string")
+    found = {(r.path, r.word): (r["rank"], r.weight) for r in file_jobs.keywords(docs.mapInArrow(counted, docs.schema)).collect()}
+    assert found == {("a", "x"): (1, pytest.approx(2 * math.log(4))), ("a", "y"): (2, pytest.approx(math.log(2))), ("b", "y"): (1, pytest.approx(math.log(2)))}
+    assert read.value == 4
