@@ -24,9 +24,14 @@ def column_stats(df: DataFrame, vector_col: str) -> DataFrame:
                  F.min("x").alias("min"), F.max("x").alias("max")))
 
 
+def varies(x: Column) -> Column:
+    """Whether a column has different values. The deviation can't tell: that of a constant may be slightly above 0 when its parts are merged."""
+    return F.min(x) < F.max(x)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Population-moment correlation; null for a constant column or fewer than two rows."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def corr_pair(df: DataFrame, x: Column, y: Column) -> DataFrame:
@@ -46,7 +51,7 @@ def corr_matrix(df: DataFrame, vector_col: str, dims: int) -> DataFrame:
     for i in range(dims):
         for j in range(dims):
             if i == j:
-                c = F.when(F.stddev_pop(v[i]) > 0, F.lit(1.0))
+                c = F.when(varies(v[i]) & (F.stddev_pop(v[i]) > 0), F.lit(1.0))
             else:
                 a, b = min(i, j), max(i, j)
                 c = pearson(v[a], v[b])

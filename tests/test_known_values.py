@@ -156,3 +156,10 @@ def test_spearman_with_heavy_ties(spark):
     expected = pd.DataFrame(values).rank().corr().to_numpy()
     for row in found.collect():
         assert row["corr"] is None if 3 in (row.i, row.j) else row["corr"] == pytest.approx(expected[row.i, row.j])
+
+
+def test_constants_have_no_correlation_however_they_are_dealt(spark):
+    for rows in (3, 103, 213):
+        df = spark.range(0, 5 * rows, 1, 5).selectExpr("array(450.5D, cast(id as double)) as f")
+        assert {(r.i, r.j): r["corr"] for r in stats.corr_matrix(df, "f", 2).collect()} == {(0, 0): None, (0, 1): None, (1, 0): None, (1, 1): 1.0}
+        assert stats.corr_pair(df, F.col("f")[0], F.col("f")[1]).first()["corr"] is None
