@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -300,6 +301,21 @@ def test_block_bounds_give_the_exact_nearest(monkeypatch, common):
         assert np.allclose(scores[index.ids[[k for _, k in near]]], [s for s, _ in near], atol=1e-5)
 
 
+def test_labelled_examples_take_little_memory(spark):
+    draw = np.random.default_rng(3)
+    texts = ["".join(map(chr, draw.integers(97, 123, 3000))) for _ in range(100)]
+    examples = spark.createDataFrame([(n, text, n % 2) for n, text in enumerate(texts)], "doc_id long, text string, toxic long")
+    own = [{int.from_bytes(text[k:k + 5].encode(), "little") for k in range(2996)} for text in texts]
+    shared = spark.sparkContext.broadcast(toxicity.Vocabulary(np.array(sorted(set().union(*own)), dtype=np.uint64)))
+    toxicity.example_vectors(examples, shared)
+    tracemalloc.start()
+    found = toxicity.example_vectors(examples, shared)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert [(n, len(terms), toxic) for n, terms, _, toxic in found] == [(n, len(terms), n % 2) for n, terms in enumerate(own)]
+    assert held < 4 * sum(map(len, own))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
