@@ -193,3 +193,14 @@ def test_nearest_neighbours_are_exact_without_forming_all_pairs(spark, monkeypat
     odd = profile.unionByName(spark.createDataFrame([(399, 40, math.nan), (0, 40, 2.0)], profile.schema))
     first = nb.top_neighbors(odd, spark.createDataFrame([(0,)], "user_id long"), "user_id", "movie_id", 1, first_rows=20).first()
     assert first.neighbor_id == 399 and math.isnan(first.sim)
+
+
+def test_more_pairs_of_users_take_more_tasks(spark, monkeypatch):
+    profile = spark.createDataFrame([(u, m, 1.0 + u % 4) for u in range(30) for m in (1, 2 + u % 3)], "user_id long, movie_id long, rating double")
+    users = profile.select("user_id").where("user_id < 10")
+    plain = sorted(map(tuple, nb.user_similarities_for(profile, users).collect()))
+    monkeypatch.setattr(nb, "TASK_PAIRS", 20)
+    dealt = nb.user_similarities_for(profile, users)
+    # 10 x 30 pairs by the first movie, 10 x 10 by the others.
+    assert dealt.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, dealt.collect())) == plain and len(plain) == 290
